@@ -25,7 +25,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+import pandas as pd
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,9 +108,10 @@ def convert(text: Column, dtype: T.DataType) -> Converted:
 
 
 def conform_record(body: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """``(record, reason)`` for a JSON body against a declared top-level schema.
+    """``(record, reason)`` as single expressions, for small schemas and tests.
 
-    ``record`` is the converted struct when ``reason`` is NULL, else NULL.
+    Every field re-parses its parent here; for real tables use
+    :func:`conform_frame`, which parses each object once.
     """
     obj = parse_object(body)
     fields = [(f, convert(member(obj, f.name), f.dataType)) for f in schema.fields]
@@ -121,6 +124,184 @@ def conform_record(body: Column, schema: T.StructType) -> tuple[Column, Column]:
     return record, reason
 
 
+def _type_tree(dtype: T.DataType):
+    """A picklable description of a declared type for the per-batch converter."""
+    if isinstance(dtype, T.StructType):
+        return ("struct", [(f.name, _type_tree(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return ("array", _type_tree(dtype.elementType))
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return ("double",)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
+        return ("int",)
+    if isinstance(dtype, T.BooleanType):
+        return ("boolean",)
+    if isinstance(dtype, T.StringType):
+        return ("string",)
+    raise TypeError(f"unsupported declared type {dtype.simpleString()}")
+
+
+class _Pairs(list):
+    """A JSON object as its (key, value) pairs, duplicates kept."""
+
+
+class _Mismatch(Exception):
+    pass
+
+
+def _number(value, integral: bool):
+    import math
+    if isinstance(value, bool) or value is None:
+        raise _Mismatch
+    if isinstance(value, str):
+        try:
+            value = float(value)
+        except ValueError:
+            raise _Mismatch from None
+    if not isinstance(value, (int, float)):
+        raise _Mismatch
+    if not integral:
+        return float(value)
+    if isinstance(value, float):
+        if math.isnan(value) or math.isinf(value) or value != math.floor(value):
+            raise _Mismatch
+        value = int(value)
+    if not -2 ** 31 <= value < 2 ** 31:
+        raise _Mismatch
+    return value
+
+
+def _plain(value):
+    if isinstance(value, _Pairs):
+        return {k: _plain(v) for k, v in value}
+    if isinstance(value, list):
+        return [_plain(v) for v in value]
+    return value
+
+
+def _to_declared(value, tree, flags: list):
+    """Value converted to the declared type tree; sets flags[0] on duplicate keys."""
+    import json
+    if value is None:
+        return None
+    kind = tree[0]
+    if kind == "string":
+        return value if isinstance(value, str) else json.dumps(_plain(value), separators=(",", ":"),
+                                                               ensure_ascii=False)
+    if kind in ("double", "int"):
+        return _number(value, kind == "int")
+    if kind == "boolean":
+        if value is True or value is False:
+            return value
+        if value in ("true", "false"):
+            return value == "true"
+        raise _Mismatch
+    if kind == "array":
+        if not isinstance(value, list) or isinstance(value, _Pairs):
+            raise _Mismatch
+        return [_to_declared(v, tree[1], flags) for v in value]
+    if not isinstance(value, _Pairs):
+        raise _Mismatch
+    return _object(value, tree[1], flags)
+
+
+def _object(pairs: "_Pairs", fields, flags: list):
+    lowered = {}
+    for k, v in pairs:
+        lk = k.lower()
+        if lk in lowered:
+            flags[0] = True
+        lowered.setdefault(lk, v)
+    out = {}
+    mismatch = False
+    for name, tree in fields:
+        try:
+            out[name] = _to_declared(lowered.get(name.lower()), tree, flags)
+        except _Mismatch:
+            mismatch = True
+            out[name] = None
+    if mismatch:
+        raise _Mismatch
+    return out
+
+
+def normalize_body(body, fields) -> tuple[str | None, str | None]:
+    """``(reason, normalised JSON)`` of one body against declared top-level fields.
+
+    The normalised document has exactly the declared names and JSON types,
+    so ``from_json`` with the declared schema reads it without loss.
+    """
+    import json
+    if body is None or not body.rstrip().endswith("}"):
+        return MALFORMED, None
+    try:
+        parsed = json.loads(body, object_pairs_hook=_Pairs)
+    except ValueError:
+        return MALFORMED, None
+    if not isinstance(parsed, _Pairs):
+        return MALFORMED, None
+    flags = [False]
+    try:
+        doc = _object(parsed, fields, flags)
+    except _Mismatch:
+        # Duplicates anywhere take precedence over mismatches.
+        return (DUPLICATE if flags[0] or _has_dup(parsed, fields) else MISMATCH), None
+    if flags[0]:
+        return DUPLICATE, None
+    return None, json.dumps(doc, ensure_ascii=False, allow_nan=True)
+
+
+def _has_dup(value, fields) -> bool:
+    # Looks for duplicate keys in the declared objects a mismatch cut short.
+    if not isinstance(value, _Pairs):
+        return False
+    keys = [k.lower() for k, _ in value]
+    if len(keys) != len(set(keys)):
+        return True
+    lookup = dict((k.lower(), v) for k, v in value)
+    for name, tree in fields:
+        v = lookup.get(name.lower())
+        t = tree
+        while t[0] == "array" and isinstance(v, list) and not isinstance(v, _Pairs):
+            if any(_has_dup(x, t[1][1]) for x in v if t[1][0] == "struct"):
+                return True
+            break
+        if t[0] == "struct" and _has_dup(v, t[1]):
+            return True
+    return False
+
+
+def conform_frame(df: DataFrame, schemas: dict[str, T.StructType], body: str = "body",
+                  entity: str = "entity", records: bool = True) -> DataFrame:
+    """Add ``_reason`` and (with ``records``) one ``_rec_<entity>`` struct per declared entity.
+
+    Each row is checked against the schema of its own ``entity`` by a
+    vectorised (Arrow-batched) converter that applies the lenient rules and
+    emits a normalised document; ``from_json`` with the declared schema then
+    builds the typed record in the JVM.  Rows of entities without a schema
+    get NULLs.
+    """
+    trees = {name: _type_tree(schema)[1] for name, schema in schemas.items()}
+
+    @F.pandas_udf("struct<reason:string,doc:string>")
+    def normalize(entities: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+        reasons, docs = [], []
+        for e, b in zip(entities, bodies):
+            fields = trees.get(e)
+            r, d = normalize_body(b, fields) if fields is not None else (None, None)
+            reasons.append(r)
+            docs.append(d)
+        return pd.DataFrame({"reason": reasons, "doc": docs})
+
+    out = df.withColumn("_norm", normalize(F.col(entity), F.col(body)))
+    cols = [F.col("_norm.reason").alias("_reason")]
+    if records:
+        for name, schema in sorted(schemas.items()):
+            rec = F.from_json(F.col("_norm.doc"), schema)
+            cols.append(F.when((F.col(entity) == name) & F.col("_norm.reason").isNull(), rec).alias(f"_rec_{name}"))
+    return out.select("*", *cols).drop("_norm")
+
+
 def schema_from_columns(rows: list[tuple[int, str, str]]) -> T.StructType:
     """A StructType from ``(ordinal, column_name, hive_type_text)`` rows of a declared schema."""
     fields = []

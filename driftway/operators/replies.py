@@ -269,20 +269,21 @@ def request_rate_audit(api_replies: DataFrame, limit: int = 10, window_s: int =
     are then counted inside (account, day, bucket) groups, whose size is
     bounded by the request rate itself rather than by an account's volume.
     """
-    r = distinct_replies(api_replies).withColumn("day", F.to_date("requested_at"))
+    r = (distinct_replies(api_replies.select("reply_id", "account", "requested_at", "attempt", "status_code"))
+         .withColumn("day", F.to_date("requested_at")))
     span = window_s * 1_000_000
     t = micros("requested_at")
-    based = r.select("account", "day", t.alias("_t"), F.floor(t / F.lit(span)).alias("_b"))
-    own = based.withColumn("_own", F.lit(True))
-    ahead = based.withColumn("_b", F.col("_b") - 1).withColumn("_own", F.lit(False))
-    w = (Window.partitionBy("account", "day", "_b").orderBy("_t").rangeBetween(0, span - 1))
-    peaks = (own.unionByName(ahead).withColumn("_n", F.count(F.lit(1)).over(w))
-             .filter("_own").groupBy("account", "day").agg(F.max("_n").alias("peak")))
-    stats = r.groupBy("account", "day").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("attempt") > 1, 1)).alias("retries"),
-        F.count(F.when(F.col("status_code") == 429, 1)).alias("throttled"))
-    return (stats.join(peaks, ["account", "day"])
+    bucket = F.floor(t / F.lit(span))
+    placed = r.select("account", "day", t.alias("_t"), "attempt", "status_code",
+                      F.explode(F.array(F.struct(bucket.alias("b"), F.lit(True).alias("own")),
+                                        F.struct((bucket - 1).alias("b"), F.lit(False).alias("own")))).alias("_p"))
+    w = Window.partitionBy("account", "day", "_p.b").orderBy("_t").rangeBetween(0, span - 1)
+    own = F.col("_p.own")
+    return (placed.withColumn("_n", F.count(F.lit(1)).over(w))
+            .groupBy("account", "day")
+            .agg(F.count(F.when(own, 1)).alias("requests"), F.max(F.when(own, F.col("_n"))).alias("peak"),
+                 F.count(F.when(own & (F.col("attempt") > 1), 1)).alias("retries"),
+                 F.count(F.when(own & (F.col("status_code") == 429), 1)).alias("throttled"))
             .select("account", "day", "requests", "peak", (F.col("peak") > limit).alias("over_limit"),
                     "retries", "throttled"))
 

@@ -90,9 +90,15 @@ STATE_COLUMNS = ["sku", "warehouse", "qty_on_hand", "qty_reserved", "unit_cost",
                  "updated_at"]
 
 
-def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint: str) -> DataFrame:
+def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint: str,
+                         files_per_merge: int = 1) -> DataFrame:
     """Keyed current state, merged file by file in arrival order.
 
+    ``files_per_merge`` files are merged per micro-batch (one by default);
+    since the merge keeps the greatest commit per key and counts distinct
+    commit times, merging several arrived files at once gives the same state
+    while paying the per-batch job overhead once.
+
     State per key: its latest row by commit time (deletes kept as
     tombstones, so an older change arriving later cannot revive the key)
     and the number of distinct commit times seen.  A file replayed, or
@@ -146,7 +152,7 @@ def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint:
         write_text(spark, f"{out}/_state.json", version)
         fresh.unpersist()
 
-    stream = (spark.readStream.schema(widest_schema(spark, folder)).option("maxFilesPerTrigger", 1)
+    stream = (spark.readStream.schema(widest_schema(spark, folder)).option("maxFilesPerTrigger", files_per_merge)
               .option("maxFileAge", "36500d").parquet(folder))
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -336,3 +336,41 @@ def warehouse_scan(spark: SparkSession, table: str, predicate: Column | None = N
     if predicate is not None:
         df = df.filter(predicate)
     return df.select(*columns) if columns else df
+
+
+def retype_column(spark: SparkSession, tables: dict[str, str], column: str = "_loaded_at",
+                  target: str = "timestamp_ntz") -> DataFrame:
+    """Retype one column of each folder table, copying with the cast and then swapping.
+
+    Tables lacking the column (exact name) are 'absent', tables already of
+    the type 'done'.  Otherwise the table is copied with the column cast
+    (column order unchanged) to a staging folder, the count is checked and
+    the copy swapped in; the old table stays readable until the swap.  One
+    table's failure is reported and does not stop the others.
+    """
+    target_type = T.DataType.fromDDL(target) if target else T.TimestampNTZType()
+    out = []
+    for name, path in sorted(tables.items()):
+        try:
+            df = spark.read.parquet(path)
+            field = next((f for f in df.schema.fields if f.name == column), None)
+            if field is None:
+                out.append((name, "absent", None, None, None))
+                continue
+            before = field.dataType.simpleString()
+            if field.dataType == target_type:
+                out.append((name, "done", before, before, None))
+                continue
+            staged = f"{path.rstrip('/')}.retype-{uuid.uuid4().hex[:8]}"
+            cast = df.select(*[(F.col(f"`{c}`").cast(target_type) if c == column else F.col(f"`{c}`")).alias(c)
+                               for c in df.columns])
+            cast.write.parquet(staged)
+            if spark.read.parquet(staged).count() != df.count():
+                raise RuntimeError("row count changed in the copy")
+            swap_folder(spark, staged, path)
+            out.append((name, "retyped", before, target_type.simpleString(), None))
+        except Exception as exc:
+            log.error("retype of %s failed: %s", name, exc)
+            out.append((name, "failed", None, None, str(exc)[:500]))
+    return spark.createDataFrame(out, "table_name string, status string, type_before string, type_after string, "
+                                      "error string")

@@ -74,3 +74,41 @@ def throttled_fetch(requests: DataFrame, fetch: Fetch, rate: int = 10, period: f
                 .astype({"status": "Int32"})
 
     return grouped.mapInPandas(run, REPLY_SCHEMA)
+
+
+def fetch_with_retries(requests: DataFrame, fetch: Fetch, rounds: int = 5, wait_s: float = 5.0, rate: int = 10,
+                       period: float = 5.0, tasks_per_account: int = 1, clock: Callable[[], float] = time.time,
+                       sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """First-round fetches plus up to ``rounds`` more rounds for the URLs still failing.
+
+    Each round's replies are checkpointed (to ``spark.checkpoint.dir``) so
+    no later action fetches again, and rounds are ``wait_s`` apart.  Returns
+    every reply with its ``attempt`` (1 to rounds + 1); a URL is asked again
+    only while it has no success.
+    """
+    from driftway.operators.replies import is_success
+
+    def one_round(reqs: DataFrame, attempt: int) -> DataFrame:
+        got = throttled_fetch(reqs, fetch, rate, period, tasks_per_account, clock, sleep)
+        return got.withColumn("attempt", F.lit(attempt)).withColumn("ok", is_success("status", "body")).checkpoint()
+
+    replies = one_round(requests, 1)
+    failed = replies.filter(~F.col("ok"))
+    for attempt in range(2, rounds + 2):
+        if failed.isEmpty():
+            break
+        sleep(wait_s)
+        again = one_round(failed.select("account", "entity", "id", "url"), attempt)
+        replies = replies.unionByName(again)
+        failed = again.filter(~F.col("ok"))
+    return replies
+
+
+def final_outcomes(replies: DataFrame) -> DataFrame:
+    """One outcome per URL: ok or dead, attempts made, and the last status."""
+    return (replies.groupBy("account", "entity", "id", "url")
+            .agg(F.count(F.lit(1)).alias("attempts"), F.max("ok").alias("_ok"),
+                 F.max(F.struct("attempt", "status")).alias("_last"))
+            .select("account", "entity", "id", "url", F.col("attempts").cast("int").alias("attempts"),
+                    F.when(F.col("_ok"), "ok").otherwise("dead").alias("outcome"),
+                    F.col("_last.status").alias("final_status")))

@@ -1,6 +1,7 @@
 """The rate-limited fetcher: same replies as a plain lookup, never over the rate."""
 
 import collections
+import os
 import sys
 
 from pyspark import cloudpickle
@@ -49,3 +50,27 @@ def test_throttled_fetch_matches_recorded_replies(spark):
     # Each of the two salted groups per account keeps to 5 starts per 5 s of its own clock.
     for times in by_group.values():
         assert len(times) == 40
+
+
+def test_retries_until_success_or_dead(spark, tmp_path):
+    # Made-up URLs: some succeed on attempt 1, some on attempt 3, some never.
+    urls = [("A", "invoice", str(i), f"https://a.example/invoice/{i}") for i in range(12)]
+    requests = spark.createDataFrame(urls, "account string, entity string, id string, url string")
+    attempts_needed = {u: (1 if int(i) % 3 == 0 else 3 if int(i) % 3 == 1 else 99) for _, _, i, u in urls}
+    clock = FakeClock()
+    counter_dir = str(tmp_path)
+
+    def fetch(url):
+        # Calls are counted in files so the count survives across tasks and rounds.
+        marker = os.path.join(counter_dir, url.rsplit("/", 1)[-1])
+        with open(marker, "a") as fh:
+            fh.write("x")
+        calls = os.path.getsize(marker)
+        return (200, '{"id": "x"}') if calls >= attempts_needed[url] else (500, '{"title": "boom"}')
+
+    from driftway.sources.rest import fetch_with_retries, final_outcomes
+    replies = fetch_with_retries(requests, fetch, rounds=5, wait_s=5.0, clock=clock, sleep=clock.sleep)
+    out = {r.url: (r.outcome, r.attempts, r.final_status) for r in final_outcomes(replies).collect()}
+    for _, _, i, u in urls:
+        need = attempts_needed[u]
+        assert out[u] == (("ok", need, 200) if need <= 6 else ("dead", 6, 500))

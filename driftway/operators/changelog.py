@@ -375,21 +375,52 @@ def approx_commit_lag_quantiles(changes: DataFrame, lake_files: DataFrame,
                     F.col("q")[2].alias("p99")))
 
 
-def heavy_hitter_sketch(changes: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Every key holding at least ``threshold`` of all change rows, with its count.
-
-    Counting is a hash aggregation that combines map-side, so each task keeps
-    one counter per key it sees and spills beyond memory; only keys above the
-    threshold (at most ``1 / threshold`` of them) leave the job.
+def _misra_gries(counters: int):
+    """Per-partition weighted Misra-Gries summary: at most ``counters`` keys plus the total decrement."""
+    import pandas as pd
+
+    def summarize(batches):
+        summary = pd.Series(dtype="int64")
+        decrement = 0
+        for pdf in batches:
+            counts = pdf["key"].value_counts()
+            summary = summary.add(counts, fill_value=0).astype("int64")
+            if len(summary) > counters:
+                cut = int(summary.nlargest(counters + 1).iloc[-1])
+                summary = summary[summary > cut] - cut
+                decrement += cut
+        out = pd.DataFrame({"key": summary.index.astype("int64"), "est": summary.values.astype("int64"),
+                            "decrement": 0})
+        yield pd.concat([out, pd.DataFrame({"key": [None], "est": [0], "decrement": [decrement]})]) \
+            .astype({"key": "Int64", "est": "int64", "decrement": "int64"})
+
+    return summarize
+
+
+def heavy_hitter_sketch(changes: DataFrame, threshold: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Every key holding at least ``threshold`` of all change rows, counted with bounded memory.
+
+    Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
+    counters (weighted merges of Arrow batches) and the total it subtracted.
+    Summaries are merged by summing counts per key and subtracting the
+    (k+1)-th largest sum once more.  A key's true count ``f`` then satisfies
+    ``est <= f <= est + D`` where ``D``, the total subtracted, is at most
+    ``n / (k + 1)``; reporting ``rows = est + D`` puts every count within
+    ``[f, f + error * n]``, so keys at or above the threshold are all found
+    and keys below ``threshold - error`` never are.
     """
+    import math
+    k = int(math.ceil(1 / error))
     n = changes.select(F.count(F.lit(1))).scalar()
-    return (changes.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") >= F.lit(threshold) * n)
-            .select(KEY, "rows", (F.col("rows") / n).alias("share")))
-
+    parts = (changes.select(F.col(KEY).alias("key"))
+             .mapInPandas(_misra_gries(k), "key bigint, est bigint, decrement bigint"))
+    part_decrement = parts.select(F.sum("decrement")).scalar()
+    merged = parts.filter(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est"))
+    kth = merged.orderBy(F.col("est").desc()).limit(k + 1)
+    cut = F.coalesce(kth.select(F.when(F.count(F.lit(1)) > k, F.min("est")).otherwise(F.lit(0))).scalar(), F.lit(0))
+    total_decrement = part_decrement + cut
+    kept = merged.filter(F.col("est") > cut).withColumn("rows", F.col("est") - cut + total_decrement)
+    return (kept.filter(F.col("rows") >= F.lit(threshold) * n)
+            .select(F.col("key").alias(KEY), F.col("rows").cast("bigint").alias("rows"),
+                    (F.col("rows") / n).alias("share")))
 
-HEAVY_HITTER_EXACT_SQL = """
-WITH c AS (SELECT stock_id, count(*) AS rows FROM stock_changes GROUP BY stock_id)
-SELECT stock_id, rows, rows / (SELECT count(*) FROM stock_changes) AS share
-FROM c WHERE rows >= 0.01 * (SELECT count(*) FROM stock_changes)
-"""

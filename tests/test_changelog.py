@@ -19,7 +19,6 @@ CASES = [
     (jobs.landing_dedup_view, ops.LANDING_DEDUP_VIEW_SQL),
     (jobs.hot_key_top_k, ops.HOT_KEY_TOP_K_SQL),
     (jobs.approx_distinct_keys, ops.APPROX_DISTINCT_KEYS_EXACT_SQL),
-    (jobs.heavy_hitter_sketch, ops.HEAVY_HITTER_EXACT_SQL),
 ]
 
 
@@ -77,3 +76,29 @@ def test_lag_quantiles_are_actual_lags_within_rank_error(spark, small_dir):
             assert ranks, f"{est} is not an actual lag"
             target = q * n
             assert min(abs(i + 1 - target) for i in ranks) <= max(1, 0.01 * n) + 1
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_heavy_hitters_within_error_band(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    con = duck(data_dir)
+    n = con.execute("SELECT count(*) FROM stock_changes").fetchone()[0]
+    exact = dict(con.execute("SELECT stock_id, count(*) FROM stock_changes GROUP BY 1").fetchall())
+    got = {r.stock_id: r.rows for r in jobs.heavy_hitter_sketch(spark, data_dir).collect()}
+    for key, f in exact.items():
+        if f >= 0.01 * n:
+            assert key in got
+        if f < 0.009 * n:
+            assert key not in got
+        if key in got:
+            assert f <= got[key] <= f + 0.001 * n
+
+
+def test_heavy_hitters_sketch_under_pressure(spark):
+    # Many distinct keys against few counters forces the summary to subtract.
+    keys = [7] * 3000 + [8] * 900 + list(range(100, 6100))
+    df = spark.createDataFrame([(k,) for k in keys], "stock_id long").repartition(4)
+    got = {r.stock_id: r.rows for r in ops.heavy_hitter_sketch(df, threshold=0.05, error=0.01).collect()}
+    n = len(keys)
+    assert set(got) == {7, 8}
+    assert 3000 <= got[7] <= 3000 + 0.01 * n and 900 <= got[8] <= 900 + 0.01 * n

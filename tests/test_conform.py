@@ -198,3 +198,18 @@ def test_conform_rules_on_made_up_bodies(spark):
         record, reason = rr.conform(b, fields)
         want.append((reason, record))
     assert got == want
+
+
+def test_field_profile(spark, small_dir):
+    con = duck(small_dir)
+    schemas = declared(con)
+    fills = defaultdict(lambda: [0, defaultdict(int)])
+    for r, rec, why in converted(con):
+        if why:
+            continue
+        fills[r["entity"]][0] += 1
+        for name, _ in schemas[r["entity"]]:
+            fills[r["entity"]][1][name] += rec[name] is not None
+    got = {(r.entity, r.column_name): (r.records, r.non_null) for r in jobs.conform_field_profile(spark, small_dir).collect()}
+    want = {(e, name): (fills[e][0], fills[e][1][name]) for e in schemas for name, _ in schemas[e]}
+    assert got == want

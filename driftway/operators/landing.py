@@ -97,7 +97,8 @@ def partitioned_sink(df: DataFrame, root: str, entity: str, arrival_ts: str = "d
     keys = zero_padded_keys(arrival_ts, grain)
     names = ["year", "month", "day"] + (["hour"] if grain == "hour" else [])
     path = f"{root.rstrip('/')}/output/{entity}"
-    (df.select("*", *keys).write.mode("append").option("compression", "snappy")
+    # Rebalance on the keys: about one file per folder, and AQE splits a folder too big for one task.
+    (df.select("*", *keys).hint("rebalance", *names).write.mode("append").option("compression", "snappy")
      .partitionBy(*names).parquet(path))
     return path
 

@@ -1,8 +1,9 @@
 """Delivering API replies as a stream: buffer, convert to entity schemas, land by delivery day.
 
 Replies arrive as files of delivered records (oldest first).  Each
-micro-batch (capped by ``max_files_per_trigger``; the trigger interval bounds
-its age) drops replies already delivered under the same ``reply_id``,
+micro-batch buffers up to ``max_bytes_per_trigger`` of files (64 MB by
+default; the 60-second trigger bounds its age when running continuously),
+drops replies already delivered under the same ``reply_id``,
 converts successful replies to their entity's declared schema and writes
 
     <out>/<entity>/year=/month=/day=/          converted records
@@ -29,12 +30,13 @@ KEYS = ["year", "month", "day"]
 
 
 def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy(*KEYS).parquet(path)
+    # Rebalance on the day keys: about one file per folder; AQE splits an oversized day.
+    df.hint("rebalance", *KEYS).write.mode("append").partitionBy(*KEYS).parquet(path)
 
 
 def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T.StructType,
                          schemas: dict[str, T.StructType], out: str, checkpoint: str,
-                         max_files_per_trigger: int = 16, available_now: bool = True) -> None:
+                         max_bytes_per_trigger: int = 64 * 1024 * 1024, available_now: bool = True) -> None:
     """Run the delivery stream over ``source_dir`` until caught up (or every 60 s when not ``available_now``)."""
     def land(batch: DataFrame, batch_id: int) -> None:
         marker = f"{out}/_batches/b{batch_id:09d}"
@@ -68,7 +70,7 @@ def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T
         converted.unpersist()
         fresh.unpersist()
 
-    stream = (spark.readStream.schema(replies_schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(replies_schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
               .option("maxFileAge", "36500d").parquet(source_dir))
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")

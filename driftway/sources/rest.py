@@ -112,3 +112,44 @@ def final_outcomes(replies: DataFrame) -> DataFrame:
             .select("account", "entity", "id", "url", F.col("attempts").cast("int").alias("attempts"),
                     F.when(F.col("_ok"), "ok").otherwise("dead").alias("outcome"),
                     F.col("_last.status").alias("final_status")))
+
+
+class ListingFailed(RuntimeError):
+    """A list page was refused or malformed: the extraction run fails, as it must not land a partial list."""
+
+
+def rest_list_ids(spark, entity: str, list_page: Callable[[str, int, int], dict], page_size: int = 1000,
+                  base_url: str = "", pages_per_task: int = 8) -> DataFrame:
+    """Ids of every record an entity's list endpoint returns, with their record URLs.
+
+    ``list_page(entity, offset, limit)`` returns the parsed JSON page
+    (``totalResults`` and ``items`` with ``id``).  The total is probed once on
+    the driver; pages at offsets 0, ``page_size``, ... below it are fetched on
+    the executors.  A reply without ``totalResults`` or ``items`` fails the
+    run; zero results is a success.  Ids repeated across pages (offset paging
+    over changing data) appear once.
+    """
+    probe = list_page(entity, 0, 1)
+    if "totalResults" not in probe:
+        raise ListingFailed(f"{entity}: probe reply has no totalResults")
+    total = int(probe["totalResults"])
+    schema = "offset long, id string"
+    if total == 0:
+        return spark.createDataFrame([], "id string, url string")
+    n_pages = (total + page_size - 1) // page_size
+    offsets = spark.range(0, n_pages, numPartitions=max(1, (n_pages + pages_per_task - 1) // pages_per_task)) \
+        .select((F.col("id") * page_size).alias("offset"))
+
+    def fetch_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for offset in pdf["offset"]:
+                page = list_page(entity, int(offset), page_size)
+                if "totalResults" not in page or "items" not in page:
+                    raise ListingFailed(f"{entity}: page at offset {offset} has no totalResults or items")
+                rows += [(int(offset), str(item["id"])) for item in page["items"]]
+            yield pd.DataFrame(rows, columns=["offset", "id"])
+
+    ids = offsets.mapInPandas(fetch_pages, schema).select("id").distinct()
+    return ids.select("id", F.concat(F.lit(base_url.rstrip("/") + "/" if base_url else ""), F.lit(entity),
+                                     F.lit("/"), F.col("id")).alias("url"))

@@ -74,3 +74,30 @@ def test_retries_until_success_or_dead(spark, tmp_path):
     for _, _, i, u in urls:
         need = attempts_needed[u]
         assert out[u] == (("ok", need, 200) if need <= 6 else ("dead", 6, 500))
+
+
+def test_list_ids_pages_and_dedupes(spark):
+    from driftway.sources.rest import ListingFailed, rest_list_ids
+    # A made-up list endpoint of 2,345 ids where id 999 shows on two consecutive pages.
+    ids = [str(i) for i in range(2345)]
+
+    def page(entity, offset, limit):
+        items = ids[offset:offset + limit]
+        if offset == 1000:
+            items = ["999"] + items
+        return {"totalResults": len(ids), "items": [{"id": i} for i in items]}
+
+    got = rest_list_ids(spark, "invoice", page, 1000, "https://x.example/record/v1", pages_per_task=1)
+    rows = got.collect()
+    assert sorted(r.id for r in rows) == sorted(ids)
+    assert {r.url for r in rows if r.id == "5"} == {"https://x.example/record/v1/invoice/5"}
+    assert rest_list_ids(spark, "invoice", lambda e, o, n: {"totalResults": 0, "items": []}).count() == 0
+
+    def refused(entity, offset, limit):
+        return {"totalResults": 3, "items": []} if offset == 0 and limit == 1 else {"title": "Too Many Requests"}
+
+    import pytest
+    with pytest.raises(Exception, match="totalResults or items"):
+        rest_list_ids(spark, "invoice", refused).collect()
+    with pytest.raises(ListingFailed):
+        rest_list_ids(spark, "invoice", lambda e, o, n: {"title": "Unauthorized"})

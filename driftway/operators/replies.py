@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from driftway.functions.jsonconform import has_duplicate_keys, member, parse_object
 from driftway.functions.text import last_path_part
-from driftway.functions.timecols import micros, ntz
+from driftway.functions.timecols import micros
 
 RUN = ["account", "run_date", "run_attempt"]
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"

@@ -2,8 +2,6 @@
 
 import datetime as dt
 import math
-import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

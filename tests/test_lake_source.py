@@ -19,7 +19,7 @@ def test_listing_and_footers(spark):
     with open(f"{local}/stock_level/manifest.json", "w") as fh:
         fh.write("{}")
     with open(f"{local}/stock_level/broken.parquet", "wb") as fh:
-        fh.write(b"not parquet")
+        fh.write(b"not parquet")  # a deliberately unreadable file made up for this test
     listing = list_lake(spark, local)
     got = sorted((r.table_dir, r.file_name) for r in listing.collect())
     assert got == [("Pick_List", "part-1.parquet"), ("stock_level", "broken.parquet"),

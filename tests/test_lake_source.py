@@ -32,3 +32,21 @@ def test_listing_and_footers(spark):
     assert plan == {"Pick_List": 1, "stock_level": 2}
     newest = ops.newest_file_schema(listing, footers).select("table_dir").distinct().collect()
     assert {r.table_dir for r in newest} <= {"Pick_List", "stock_level"}
+
+
+def test_register_lake_tables_and_publish_catalog(spark):
+    from driftway.operators.lake import register_lake_tables, write_catalog
+    root = new_work_dir(spark, "register")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(f"{local}/Stock_Level", exist_ok=True)
+    pq.write_table(pa.table({"stock_id": [1, 2]}), f"{local}/Stock_Level/LOAD1.parquet")
+    pq.write_table(pa.table({"Op": ["U"], "stock_id": [3], "channel": ["web"]}), f"{local}/Stock_Level/c1.parquet")
+    got = register_lake_tables(spark, local, ["Stock_Level"], "lake_test").collect()
+    assert [(r.table_name, r.columns) for r in got] == [("stock_level", 3)]
+    assert spark.table("lake_test.stock_level").count() == 3
+    listing = list_lake(spark, local)
+    catalog = ops.source_catalog(listing, read_footers(listing))
+    write_catalog(catalog, f"{root}/catalog")
+    back = {(r["table_name"], r["column_name"]): r["data_type"] for r in spark.read.json(f"{root}/catalog").collect()}
+    assert back == {("stock_level", "stock_id"): "bigint", ("stock_level", "Op"): "varchar",
+                    ("stock_level", "channel"): "varchar"}

@@ -375,3 +375,53 @@ def retype_column(spark: SparkSession, tables: dict[str, str], column: str = "_l
             out.append((name, "failed", None, None, str(exc)[:500]))
     return spark.createDataFrame(out, "table_name string, status string, type_before string, type_after string, "
                                       "error string")
+
+
+def _folders(spark: SparkSession, root: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()
+                  and not s.getPath().getName().startswith(("_", ".")))
+
+
+def compact_tables(spark: SparkSession, lake_root: str, staging_root: str, target_mb: int = 128,
+                   table: str = "all", exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Compact one lake folder, or every folder ('all') except exact-name exclusions.
+
+    Each folder's target file count is its total size over ``target_mb``
+    (at least one); one folder's failure is reported and the others go on.
+    """
+    names = _folders(spark, lake_root) if table == "all" else [table]
+    names = [n for n in names if not (table == "all" and n in exclude)]
+    out = []
+    for name in names:
+        path = f"{lake_root.rstrip('/')}/{name}"
+        try:
+            jvm = spark.sparkContext._jvm
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            size = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength()
+            target = max(1, size // (target_mb * 1_048_576))
+            r = compact_table(spark, path, f"{staging_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", target)
+            out.append((name, "compacted", int(target), r["files_after"], r["rows_before"], r["rows_after"], None))
+        except Exception as exc:
+            out.append((name, "failed", None, None, None, None, str(exc)[:500]))
+    return spark.createDataFrame(out, "table_dir string, status string, target_files bigint, files_after bigint, "
+                                      "rows_before bigint, rows_after bigint, error string")
+
+
+def reload_tables(spark: SparkSession, lake_root: str, warehouse_root: str, staging_root: str,
+                  table: str = "all", exclude: tuple[str, ...] = (), truncate_only: bool = False) -> DataFrame:
+    """Reload one warehouse table from its lake folder, or every folder ('all') except exclusions."""
+    names = _folders(spark, lake_root) if table == "all" else [table]
+    names = [n for n in names if not (table == "all" and n in exclude)]
+    out = []
+    for name in names:
+        try:
+            r = reload_table(spark, f"{lake_root.rstrip('/')}/{name}", f"{warehouse_root.rstrip('/')}/{name}",
+                             f"{staging_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", truncate_only)
+            out.append((name, r["status"], r["rows_before"], r["rows_after"], None))
+        except Exception as exc:
+            out.append((name, "failed", None, None, str(exc)[:500]))
+    return spark.createDataFrame(out, "table_dir string, status string, rows_before bigint, rows_after bigint, "
+                                      "error string")

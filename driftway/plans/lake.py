@@ -69,3 +69,9 @@ def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def small_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small files per table (below 8 MB)."""
     return ops.small_file_report(read_table(spark, data_dir, "lake_files"))
+
+
+def schema_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files at which each table's column set changes."""
+    return ops.schema_change_events(read_table(spark, data_dir, "lake_files"),
+                                    read_table(spark, data_dir, "file_columns"))

@@ -98,3 +98,18 @@ def test_upsert_ignores_replays_and_late_older_commits(spark):
     base = local(new_work_dir(spark, "mini-upsert"))
     rows = counts.upsert_current_state(spark, folder, f"{base}/out", f"{base}/_cp").collect()
     assert [(r.stock_id, r.last_commit_ts, r.versions) for r in rows] == [(1, ts(5), 3)]
+
+
+def test_retyped_column_lands_in_full(spark):
+    folder = local(new_work_dir(spark, "mini-retype"))
+    os.makedirs(folder, exist_ok=True)
+    pq.write_table(pa.table({"Op": ["I"], "stock_id": pa.array([1], pa.int64()), "qty": pa.array([5], pa.int64())}),
+                   os.path.join(folder, "a.parquet"))
+    pq.write_table(pa.table({"Op": ["U"], "stock_id": pa.array([1], pa.int64()), "qty": ["6 units"]}),
+                   os.path.join(folder, "b.parquet"))
+    for i, name in enumerate(["a.parquet", "b.parquet"]):
+        os.utime(os.path.join(folder, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    base = local(new_work_dir(spark, "mini-retype-landing"))
+    ingest.stream_auto_ingest(spark, folder, f"{base}/T", f"{base}/_cp")
+    rows = sorted((r.Op, r.qty) for r in ingest.LandingTable(spark, f"{base}/T").read().collect())
+    assert rows == [("I", "5"), ("U", "6 units")]

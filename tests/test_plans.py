@@ -29,3 +29,19 @@ def test_current_state_combines_before_the_shuffle(spark, small_dir):
 def test_table_reports_stay_in_the_jvm(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_file_listing_never_reads_contents(spark):
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from driftway.session import new_work_dir
+    from driftway.sources.lake import list_lake
+    from driftway.streaming.ingest import _listing
+    root = new_work_dir(spark, "listing-plan")
+    local = root[len("file:"):] if root.startswith("file:") else root
+    os.makedirs(f"{local}/t", exist_ok=True)
+    pq.write_table(pa.table({"a": [1]}), f"{local}/t/x.parquet")
+    for df in (_listing(spark, f"{local}/t"), list_lake(spark, local)):
+        schema = plan_of(df).split("ReadSchema:")[1].split("\n")[0]
+        assert "content" not in schema

@@ -154,6 +154,8 @@ def _number(value, integral: bool):
     if isinstance(value, bool) or value is None:
         raise _Mismatch
     if isinstance(value, str):
+        if "_" in value or not value.isascii():  # Python reads these as numbers, JSON writers don't mean them
+            raise _Mismatch
         try:
             value = float(value)
         except ValueError:

@@ -31,13 +31,18 @@ def _timestamp_text(c: Column) -> Column:
 
 def _double_text(c: Column) -> Column:
     # Spark prints a double as the shortest text that reads back as the same
-    # value, but switches to scientific notation outside [1e-3, 1e7).  Landing
-    # text is plain decimal, so those magnitudes go through an exact decimal.
+    # value, but as d.dddE±n outside [1e-3, 1e7).  Landing text is plain
+    # decimal, so the point is moved within those digits.
     raw = c.cast("string")
-    expanded = F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", "")
-    expanded = F.regexp_replace(expanded, r"\.$", ".0")
-    scientific = raw.rlike("E") & (F.abs(c) < F.lit(1e20))
-    return F.when(scientific, expanded).otherwise(raw)
+    pattern = r"^(-?)([0-9])\.([0-9]+?)0?E(-?[0-9]+)$"
+    sign, lead = F.regexp_extract(raw, pattern, 1), F.regexp_extract(raw, pattern, 2)
+    frac = F.regexp_replace(F.regexp_extract(raw, pattern, 3), "^0$", "")
+    power = F.regexp_extract(raw, pattern, 4).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), lead, frac)
+    whole = F.rpad(F.concat(lead, frac), F.greatest(power + 1, F.length(frac) + 1), "0")
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(sign, F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(~raw.rlike("E[-0-9]"), raw).when(power < 0, small).otherwise(large)
 
 
 def landing_text(col: str | Column, dtype: T.DataType) -> Column:
@@ -45,13 +50,16 @@ def landing_text(col: str | Column, dtype: T.DataType) -> Column:
 
     Integers in plain decimal, doubles as the shortest round-trip decimal with
     at least one digit after the point, timestamps as ``yyyy-MM-dd HH:mm:ss``
-    plus a trimmed fraction, strings unchanged, NULL as NULL.
+    plus a trimmed fraction, lists, maps and structs as JSON, strings unchanged,
+    NULL as NULL.
     """
     c = _c(col)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return _timestamp_text(c)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return _double_text(c.cast("double"))
+    if isinstance(dtype, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
     return c.cast("string")
 
 

@@ -195,10 +195,13 @@ def swap_folder(spark: SparkSession, staged: str, target: str) -> None:
     had_target = fs.exists(tpath)
     if had_target and not fs.rename(tpath, aside):
         raise OSError(f"could not move {target} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), tpath):
+    try:
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), tpath):
+            raise OSError(f"could not move {staged} into place")
+    except Exception:
         if had_target:
             fs.rename(aside, tpath)
-        raise OSError(f"could not move {staged} into place")
+        raise
     if had_target:
         fs.delete(aside, True)
 
@@ -372,7 +375,7 @@ def retype_column(spark: SparkSession, tables: dict[str, str], column: str = "_l
             out.append((name, "retyped", before, target_type.simpleString(), None))
         except Exception as exc:
             log.error("retype of %s failed: %s", name, exc)
-            out.append((name, "failed", None, None, str(exc)[:500]))
+            out.append((name, "failed", None, None, str(exc)))
     return spark.createDataFrame(out, "table_name string, status string, type_before string, type_after string, "
                                       "error string")
 
@@ -405,7 +408,7 @@ def compact_tables(spark: SparkSession, lake_root: str, staging_root: str, targe
             r = compact_table(spark, path, f"{staging_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", target)
             out.append((name, "compacted", int(target), r["files_after"], r["rows_before"], r["rows_after"], None))
         except Exception as exc:
-            out.append((name, "failed", None, None, None, None, str(exc)[:500]))
+            out.append((name, "failed", None, None, None, None, str(exc)))
     return spark.createDataFrame(out, "table_dir string, status string, target_files bigint, files_after bigint, "
                                       "rows_before bigint, rows_after bigint, error string")
 
@@ -422,6 +425,6 @@ def reload_tables(spark: SparkSession, lake_root: str, warehouse_root: str, stag
                              f"{staging_root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}", truncate_only)
             out.append((name, r["status"], r["rows_before"], r["rows_after"], None))
         except Exception as exc:
-            out.append((name, "failed", None, None, str(exc)[:500]))
+            out.append((name, "failed", None, None, str(exc)))
     return spark.createDataFrame(out, "table_dir string, status string, rows_before bigint, rows_after bigint, "
                                       "error string")

@@ -6,6 +6,8 @@ checkpoint root and return what they read back from it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,8 @@ def catalog_partition_register(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing column listing read as a catalog table, filter and columns sent to the scan."""
-    name = "landing_columns"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{data_dir.rstrip('/')}/{name}.parquet'")
+    location = f"{data_dir.rstrip('/')}/landing_columns.parquet"
+    name = f"landing_columns_{hashlib.sha256(location.encode()).hexdigest()[:16]}"  # one table per folder
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
     return ops.warehouse_scan(spark, name, F.col("table_name") == "STOCK_LEVEL",
                               ["ordinal", "column_name", "data_type"])

@@ -6,13 +6,14 @@ default; the 60-second trigger bounds its age when running continuously),
 drops replies already delivered under the same ``reply_id``,
 converts successful replies to their entity's declared schema and writes
 
-    <out>/<entity>/year=/month=/day=/          converted records
-    <out>/errors/<entity>/year=/month=/day=/   replies that do not convert, with the reason
-    <out>/failed/<entity>/year=/month=/day=/   failed fetches (no 200 status)
+    <out>/<entity>/batch=/year=/month=/day=/          converted records
+    <out>/errors/batch=/entity=/year=/month=/day=/    replies that do not convert, with the reason
+    <out>/failed/batch=/entity=/year=/month=/day=/    failed fetches (no 200 status)
 
-with keys from the delivery time.  A batch's marker in ``<out>/_batches`` is
-written after its data; a batch found marked is skipped on replay, and the
-delivered ids of each batch are kept per batch id, so a restart from the
+with keys from the delivery time.  Replies of an entity without a declared
+schema are kept among the errors.  Every folder of a batch is written with
+overwrite, so a batch that was stopped half-way and is run again replaces what
+it left, and the delivered ids are kept per batch id: a restart from the
 checkpoint neither loses nor repeats replies.
 """
 
@@ -27,11 +28,12 @@ from driftway.functions.timecols import zero_padded_keys
 from driftway.streaming.ingest import exists, write_text
 
 KEYS = ["year", "month", "day"]
+NO_SCHEMA = "no declared schema"
 
 
-def _append(df: DataFrame, path: str) -> None:
-    # Rebalance on the day keys: about one file per folder; AQE splits an oversized day.
-    df.hint("rebalance", *KEYS).write.mode("append").partitionBy(*KEYS).parquet(path)
+def _replace(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+    # Rebalance on the folder keys: about one file per folder; AQE splits an oversized day.
+    df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(f"{path}/batch={batch_id:09d}")
 
 
 def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T.StructType,
@@ -59,13 +61,14 @@ def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T
                 F.col("reply_id").alias("_reply_id"), F.col("account").alias("_account"),
                 F.col("delivered_at").alias("_delivered_at"),
                 *[F.col(f"_rec_{entity}").getField(f.name).alias(f.name) for f in schema.fields], *KEYS)
-            _append(good, f"{out}/{entity}")
-            _append(mine.filter(F.col("_reason").isNotNull())
-                    .select("reply_id", "account", "url", "delivered_at", F.col("_reason").alias("reason"),
-                            "body", *KEYS), f"{out}/errors/{entity}")
+            _replace(good, f"{out}/{entity}", batch_id, KEYS)
+        declared = F.coalesce(F.col("entity").isin(sorted(schemas)), F.lit(False))
+        reason = F.when(declared, F.col("_reason")).otherwise(NO_SCHEMA)
+        _replace(converted.filter(reason.isNotNull())
+                 .select("reply_id", "account", "entity", "url", "delivered_at", reason.alias("reason"), "body", *KEYS),
+                 f"{out}/errors", batch_id, ["entity", *KEYS])
         failed = keyed.filter(F.col("status_code").isNull() | (F.col("status_code") != 200))
-        for entity in sorted(schemas):
-            _append(failed.filter(F.col("entity") == entity).drop("entity"), f"{out}/failed/{entity}")
+        _replace(failed, f"{out}/failed", batch_id, ["entity", *KEYS])
         write_text(spark, marker, "done")
         converted.unpersist()
         fresh.unpersist()
@@ -83,16 +86,15 @@ def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T
 def delivery_summary(spark: SparkSession, out: str, schemas: dict[str, T.StructType]) -> DataFrame:
     """Records, rejects and failed fetches per entity and delivery day, read back from the folders."""
     parts = []
-    key_fields = [T.StructField(k, T.StringType()) for k in KEYS]
-    for entity in sorted(schemas):
-        for sub, col in (("", "records"), ("errors/", "rejected"), ("failed/", "errors")):
-            path = f"{out}/{sub}{entity}"
-            if not exists(spark, path):
-                continue
-            df = spark.read.schema(T.StructType([T.StructField("_k", T.StringType())] + key_fields)) \
-                .option("basePath", path).parquet(path)
-            parts.append(df.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
-                         .select(F.lit(entity).alias("entity"), *KEYS, F.lit(col).alias("kind"), "n"))
+    places = [(f"{out}/{entity}", F.lit(entity), "records") for entity in sorted(schemas)]
+    places += [(f"{out}/errors", F.col("entity"), "rejected"), (f"{out}/failed", F.col("entity"), "errors")]
+    for path, entity, kind in places:
+        if exists(spark, path):
+            names = KEYS if kind == "records" else ["entity", *KEYS]
+            fields = [T.StructField(name, T.StringType()) for name in ["_k", *names]]
+            df = spark.read.schema(T.StructType(fields)).option("basePath", path).parquet(path)
+            parts.append(df.groupBy(entity.alias("entity"), *KEYS).agg(F.count(F.lit(1)).alias("n"))
+                         .select("entity", *KEYS, F.lit(kind).alias("kind"), "n"))
     if not parts:
         return spark.createDataFrame([], "entity string, year string, month string, day string, records bigint, "
                                          "rejected bigint, errors bigint")

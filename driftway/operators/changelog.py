@@ -336,21 +336,15 @@ FROM c ORDER BY rows DESC, stock_id LIMIT 10
 """
 
 
-def approx_distinct_keys(changes: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct changed keys per commit day, estimated with HyperLogLog++.
+def approx_distinct_keys(changes: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct changed keys per commit day, from a theta sketch of ``2 ** log_entries`` hashes.
 
-    Days whose estimate is small are counted exactly (a second, filtered pass
-    over only those days), so small days are never off by rounding.
+    A day with fewer keys than that is counted exactly; beyond it the standard
+    error is ``1 / sqrt(2 ** log_entries)``, under 1 % by default.
     """
-    daily = (changes.groupBy(F.to_date(TS).alias("day"))
-             .agg(F.count(F.lit(1)).alias("rows"),
-                  F.approx_count_distinct(KEY, rsd).alias("est")))
-    small_days = daily.filter(F.col("est") < exact_below).select("day")
-    exact = (changes.withColumn("day", F.to_date(TS))
-             .join(small_days, "day", "left_semi")
-             .groupBy("day").agg(F.count_distinct(KEY).alias("exact")))
-    return (daily.join(exact, "day", "left")
-            .select("day", "rows", F.coalesce("exact", "est").cast("bigint").alias("keys")))
+    return (changes.groupBy(F.to_date(TS).alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg(KEY, log_entries)).cast("bigint").alias("keys")))
 
 
 APPROX_DISTINCT_KEYS_EXACT_SQL = """
@@ -375,52 +369,16 @@ def approx_commit_lag_quantiles(changes: DataFrame, lake_files: DataFrame,
                     F.col("q")[2].alias("p99")))
 
 
-def _misra_gries(counters: int):
-    """Per-partition weighted Misra-Gries summary: at most ``counters`` keys plus the total decrement."""
-    import pandas as pd
-
-    def summarize(batches):
-        summary = pd.Series(dtype="int64")
-        decrement = 0
-        for pdf in batches:
-            counts = pdf["key"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                summary = summary[summary > cut] - cut
-                decrement += cut
-        out = pd.DataFrame({"key": summary.index.astype("int64"), "est": summary.values.astype("int64"),
-                            "decrement": 0})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "est": [0], "decrement": [decrement]})]) \
-            .astype({"key": "Int64", "est": "int64", "decrement": "int64"})
-
-    return summarize
-
-
-def heavy_hitter_sketch(changes: DataFrame, threshold: float = 0.01, error: float = 0.001) -> DataFrame:
+def heavy_hitter_sketch(changes: DataFrame, threshold: float = 0.01, tracked: int = 20_000) -> DataFrame:
     """Every key holding at least ``threshold`` of all change rows, counted with bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
-    counters (weighted merges of Arrow batches) and the total it subtracted.
-    Summaries are merged by summing counts per key and subtracting the
-    (k+1)-th largest sum once more.  A key's true count ``f`` then satisfies
-    ``est <= f <= est + D`` where ``D``, the total subtracted, is at most
-    ``n / (k + 1)``; reporting ``rows = est + D`` puts every count within
-    ``[f, f + error * n]``, so keys at or above the threshold are all found
-    and keys below ``threshold - error`` never are.
+    One pass keeps a frequent-items sketch of ``tracked`` keys.  Its counts are never below the true ones
+    and at most about ``3.5 / tracked`` of all rows above them, so no key at the threshold is missed.
     """
-    import math
-    k = int(math.ceil(1 / error))
-    n = changes.select(F.count(F.lit(1))).scalar()
-    parts = (changes.select(F.col(KEY).alias("key"))
-             .mapInPandas(_misra_gries(k), "key bigint, est bigint, decrement bigint"))
-    part_decrement = parts.select(F.sum("decrement")).scalar()
-    merged = parts.filter(F.col("key").isNotNull()).groupBy("key").agg(F.sum("est").alias("est"))
-    kth = merged.orderBy(F.col("est").desc()).limit(k + 1)
-    cut = F.coalesce(kth.select(F.when(F.count(F.lit(1)) > k, F.min("est")).otherwise(F.lit(0))).scalar(), F.lit(0))
-    total_decrement = part_decrement + cut
-    kept = merged.filter(F.col("est") > cut).withColumn("rows", F.col("est") - cut + total_decrement)
-    return (kept.filter(F.col("rows") >= F.lit(threshold) * n)
-            .select(F.col("key").alias(KEY), F.col("rows").cast("bigint").alias("rows"),
-                    (F.col("rows") / n).alias("share")))
+    summary = changes.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.expr(f"approx_top_k({KEY}, {int(2 / threshold)}, {tracked})").alias("top"))
+    return (summary.select("n", F.explode("top").alias("top")).filter(F.col("top.count") >= F.lit(threshold) * F.col("n"))
+            .select(F.col("top.item").alias(KEY), F.col("top.count").alias("rows"),
+                    (F.col("top.count") / F.col("n")).alias("share")))
 

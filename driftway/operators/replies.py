@@ -120,7 +120,7 @@ FROM i JOIN p USING (account, entity, run_date, run_attempt) WHERE p.refused = 0
 
 def rest_detail_lookup(api_replies: DataFrame) -> DataFrame:
     """First-round fetches: one row per reply with the body, or the error body and its URL."""
-    r = with_record_id(distinct_replies(api_replies).filter(F.col("attempt") == 1))
+    r = with_record_id(distinct_replies(api_replies.filter(F.col("attempt") == 1)))
     ok = is_success()
     return r.select("reply_id", "account", "entity", "id", "url", F.col("status_code").alias("status"),
                     ok.alias("ok"), "body", F.when(~ok, F.col("url")).alias("error_url"))
@@ -336,7 +336,7 @@ def record_versions(api_replies: DataFrame, rule: str = "strict") -> DataFrame:
     * ``versioned``: id and lastModifiedDate each given exactly once;
     * ``dated``: lastModifiedDate given exactly once and parseable.
     """
-    r = distinct_replies(api_replies).filter(is_success())
+    r = distinct_replies(api_replies.filter(is_success()))
     body = F.col("body")
     obj = parse_object(body)
     text = member(obj, "lastModifiedDate")

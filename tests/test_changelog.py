@@ -98,7 +98,7 @@ def test_heavy_hitters_sketch_under_pressure(spark):
     # Many distinct keys against few counters forces the summary to subtract.
     keys = [7] * 3000 + [8] * 900 + list(range(100, 6100))
     df = spark.createDataFrame([(k,) for k in keys], "stock_id long").repartition(4)
-    got = {r.stock_id: r.rows for r in ops.heavy_hitter_sketch(df, threshold=0.05, error=0.01).collect()}
+    got = {r.stock_id: r.rows for r in ops.heavy_hitter_sketch(df, threshold=0.05, tracked=400).collect()}
     n = len(keys)
     assert set(got) == {7, 8}
     assert 3000 <= got[7] <= 3000 + 0.01 * n and 900 <= got[8] <= 900 + 0.01 * n

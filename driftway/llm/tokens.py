@@ -29,7 +29,7 @@ from driftway.llm.texts import per_value
 #: pieces come first; no other order cuts a text differently as long as endings precede other signs.
 SPLIT_PATTERN = r" ?\p{L}+| ?\p{N}+|'(?:[stmd]|re|ve|ll)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Remembered pieces and neighbours per Python worker; past it they are worked out again.
-REMEMBERED = 600_000
+REMEMBERED = 250_000
 
 
 class Neighbours(dict):

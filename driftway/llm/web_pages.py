@@ -54,6 +54,8 @@ NOISE_WORDS = re.compile(
     r"(?=$|[\s_-]|\d)", re.IGNORECASE)
 
 MAIN = ("article", "main")
+#: Parts into which the pages of each host are dealt.
+HOST_PARTS = 256
 SUBTREES = pa.list_(pa.int64())
 
 
@@ -216,6 +218,10 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
                  .filter(F.col("n_found") >= min_pages).join(sizes, "host")
                  .filter(F.col("n_found") >= min_share * F.col("n_pages"))
                  .groupBy("host").agg(F.collect_list("subtree").alias("_template")))
+    # A host's template goes to every part of its pages, so a large host is spread over tasks.
+    templates = templates.select(F.col("host").alias("_host"), "_template",
+                                 F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part"))
+    parts = pages.withColumn("_host", host_of("url")).withColumn("_part", F.pmod(F.xxhash64("url", "html"), F.lit(HOST_PARTS)).cast("int"))
     extract = per_value(main_text, pa.string())
-    return (pages.withColumn("_host", host_of("url")).join(templates.withColumnRenamed("host", "_host"), "_host", "left")
-            .withColumn("main_text", extract("html", "_template")).drop("_host", "_template"))
+    return (parts.join(templates, ["_host", "_part"], "left")
+            .withColumn("main_text", extract("html", "_template")).drop("_host", "_part", "_template"))

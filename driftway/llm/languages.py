@@ -7,12 +7,12 @@ that have only seen the two.
 
 from __future__ import annotations
 
-import re
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ FAMILY_OF = {language: family for family, languages in FAMILIES.items() for lang
 
 UNDETERMINED = "und"
 N_FEATURES = 1 << 12
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: ASCII letters and the bytes of all other characters stay; anything else separates words.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from driftway.functions.text import landing_text, utf8_prefix
 from driftway.functions.timecols import ntz, zero_padded_keys
+from driftway.sources.lake import read_lake_table
 
 log = logging.getLogger(__name__)
 
@@ -223,13 +224,13 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 def compact_table(spark: SparkSession, table_path: str, staging_path: str, target_files: int) -> dict:
     """Rewrite a lake table into ``target_files`` files through a staging folder.
 
-    Reads every file with merged schemas (drifted columns kept), writes the
+    Reads every file with merged schemas (drifted and retyped columns kept), writes the
     staging folder, verifies the row count, then swaps it in; if anything
     fails before the swap the old folder is untouched.  The staging folder is
     gone after the swap.
     """
     n = max(1, int(target_files))
-    source = spark.read.option("mergeSchema", "true").parquet(table_path)
+    source = read_lake_table(spark, table_path)
     rows_before = source.count()
     source.repartition(n).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
@@ -261,7 +262,7 @@ def reload_table(spark: SparkSession, source_path: str, target_path: str, stagin
     if not path_exists(spark, source_path):
         log.error("reload: source %s is missing; %s left unchanged", source_path, target_path)
         return {"status": "failed", "rows_before": before, "rows_after": before}
-    source = spark.read.option("mergeSchema", "true").parquet(source_path)
+    source = read_lake_table(spark, source_path)
     expected = source.count()
     source.write.parquet(staging_path)
     staged = spark.read.parquet(staging_path).count()
@@ -277,12 +278,10 @@ def lake_table_scan(spark: SparkSession, table_path: str, with_file_path: bool =
     """Every row of every Parquet file of one lake table, schemas merged by name.
 
     Full-load and change files are read together; a column a file lacks is
-    NULL on its rows.  ``file_path`` comes from the file metadata.
+    NULL on its rows, and one whose type changed is read in a type that holds
+    all its values.  ``file_path`` comes from the file metadata.
     """
-    df = spark.read.option("mergeSchema", "true").parquet(table_path)
-    if with_file_path:
-        df = df.select(F.col("_metadata.file_path").alias("file_path"), "*")
-    return df
+    return read_lake_table(spark, table_path, with_file_path)
 
 
 def snapshot_in_slices(source: DataFrame, split_col: str, slices: int,

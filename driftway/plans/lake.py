@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftway.operators import lake as ops
+from driftway.session import new_work_dir
 from driftway.sources.tables import read_table
 
 
@@ -51,9 +52,11 @@ def widest_table_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_catalog_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column catalog with portable types and freshness thresholds."""
-    return ops.source_catalog(read_table(spark, data_dir, "lake_files"),
-                              read_table(spark, data_dir, "file_columns"))
+    """Column catalog with portable types and freshness thresholds, published as JSON and read back."""
+    catalog = ops.source_catalog(read_table(spark, data_dir, "lake_files"), read_table(spark, data_dir, "file_columns"))
+    path = new_work_dir(spark, "catalog")
+    ops.write_catalog(catalog, path)
+    return spark.read.schema(catalog.schema).json(path)
 
 
 def ensure_op_column(spark: SparkSession, data_dir: str) -> DataFrame:

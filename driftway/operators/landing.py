@@ -183,6 +183,12 @@ def register_partitioned_tables(spark: SparkSession, root: str, entities: list[s
     return out
 
 
+def hidden_beside(folder: str, purpose: str) -> str:
+    """A new name next to ``folder`` that Spark passes over when it reads the parent folder."""
+    parent, name = folder.rstrip("/").rsplit("/", 1)
+    return f"{parent}/_{name}.{purpose}-{uuid.uuid4().hex[:8]}"
+
+
 def swap_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Replace ``target`` by ``staged`` with Hadoop renames (old contents moved aside, then removed).
 
@@ -192,7 +198,7 @@ def swap_folder(spark: SparkSession, staged: str, target: str) -> None:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tpath = jvm.org.apache.hadoop.fs.Path(target)
     fs = tpath.getFileSystem(conf)
-    aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.old-{uuid.uuid4().hex[:8]}")
+    aside = jvm.org.apache.hadoop.fs.Path(hidden_beside(target, "old"))
     had_target = fs.exists(tpath)
     if had_target and not fs.rename(tpath, aside):
         raise OSError(f"could not move {target} aside")
@@ -341,37 +347,45 @@ def warehouse_scan(spark: SparkSession, table: str, predicate: Column | None = N
     return df.select(*columns) if columns else df
 
 
+def _retype_folder(spark: SparkSession, path: str, column: str, target: T.DataType) -> T.DataType | None:
+    """Give ``column`` the target type in one folder of files; returns the type it had, None if it is absent."""
+    df = spark.read.parquet(path)
+    before = next((f.dataType for f in df.schema.fields if f.name == column), None)
+    if before not in (None, target):
+        staged = hidden_beside(path, "retype")
+        df.select(*[(F.col(f"`{c}`").cast(target) if c == column else F.col(f"`{c}`")).alias(c)
+                    for c in df.columns]).write.parquet(staged)
+        if spark.read.parquet(staged).count() != df.count():
+            raise RuntimeError("row count changed in the copy")
+        swap_folder(spark, staged, path)
+    return before
+
+
 def retype_column(spark: SparkSession, tables: dict[str, str], column: str = "_loaded_at",
                   target: str = "timestamp_ntz") -> DataFrame:
-    """Retype one column of each folder table, copying with the cast and then swapping.
+    """Retype one column of each table, copying with the cast and then swapping.
 
     Tables lacking the column (exact name) are 'absent', tables already of
     the type 'done'.  Otherwise the table is copied with the column cast
     (column order unchanged) to a staging folder, the count is checked and
-    the copy swapped in; the old table stays readable until the swap.  One
+    the copy swapped in; the old table stays readable until the swap.  A
+    landing table's batches are retyped one by one, each keeping its folder, so
+    its stream goes on and a stopped retype is finished by the next one.  One
     table's failure is reported and does not stop the others.
     """
     target_type = T.DataType.fromDDL(target) if target else T.TimestampNTZType()
     out = []
     for name, path in sorted(tables.items()):
         try:
-            df = spark.read.parquet(path)
-            field = next((f for f in df.schema.fields if f.name == column), None)
-            if field is None:
-                out.append((name, "absent", None, None, None))
-                continue
-            before = field.dataType.simpleString()
-            if field.dataType == target_type:
-                out.append((name, "done", before, before, None))
-                continue
-            staged = f"{path.rstrip('/')}.retype-{uuid.uuid4().hex[:8]}"
-            cast = df.select(*[(F.col(f"`{c}`").cast(target_type) if c == column else F.col(f"`{c}`")).alias(c)
-                               for c in df.columns])
-            cast.write.parquet(staged)
-            if spark.read.parquet(staged).count() != df.count():
-                raise RuntimeError("row count changed in the copy")
-            swap_folder(spark, staged, path)
-            out.append((name, "retyped", before, target_type.simpleString(), None))
+            path = path.rstrip("/")
+            landing = path_exists(spark, f"{path}/_landing.json")
+            folders = [f"{path}/data/{batch}" for batch in _folders(spark, f"{path}/data")] if landing else [path]
+            before = [_retype_folder(spark, folder, column, target_type) for folder in folders]
+            stale = [was for was in before if was not in (None, target_type)]
+            found = [was for was in before if was is not None]
+            out.append((name, "retyped" if stale else "done" if found else "absent",
+                        (stale or found)[0].simpleString() if found else None,
+                        target_type.simpleString() if found else None, None))
         except Exception as exc:
             log.error("retype of %s failed: %s", name, exc)
             out.append((name, "failed", None, None, str(exc)))

@@ -31,6 +31,23 @@ def test_retype_skips_and_isolates(spark):
     assert spark.read.parquet(f"{root}/A").columns == ["id", "_loaded_at"]
 
 
+def test_retyped_landing_table_still_streams(spark):
+    lake, base = local(new_work_dir(spark, "retype-lake")), local(new_work_dir(spark, "retype-landing"))
+    write(lake, "c1.parquet", pa.table({"Op": ["I"], "id": [1]}), dt.datetime(2024, 3, 1))
+    ingest.stream_auto_ingest(spark, lake, f"{base}/T", f"{base}/_cp", "2024-04-01 00:00:00")
+    batch = next(name for name in os.listdir(f"{base}/T/data") if name.startswith("b"))
+    # An older load that stamped its rows with text.
+    spark.sql("SELECT '2024-03-01 00:00:00' AS _loaded_at, 'I' AS Op, '0' AS id").write.parquet(f"{base}/T/data/bold")
+    got = retype_column(spark, {"T": f"{base}/T"}).first()
+    assert (got.status, got.type_before, got.type_after) == ("retyped", "string", "timestamp_ntz")
+    assert retype_column(spark, {"T": f"{base}/T"}).first().status == "done"
+    assert sorted(n for n in os.listdir(f"{base}/T/data") if n[0] != ".") == sorted([batch, "bold"])
+    write(lake, "c2.parquet", pa.table({"Op": ["I"], "id": [2]}), dt.datetime(2024, 3, 2))
+    ingest.stream_auto_ingest(spark, lake, f"{base}/T", f"{base}/_cp", "2024-04-02 00:00:00")
+    rows = ingest.LandingTable(spark, f"{base}/T").read().select("id", "_loaded_at").collect()
+    assert sorted((r.id, r[1].isoformat()[:10]) for r in rows) == [("0", "2024-03-01"), ("1", "2024-04-01"), ("2", "2024-04-02")]
+
+
 def write(folder, name, table, mtime):
     os.makedirs(folder, exist_ok=True)
     pq.write_table(table, os.path.join(folder, name))

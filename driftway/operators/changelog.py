@@ -29,12 +29,25 @@ def _cols(names: list[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+STATE_COLUMNS = ["sku", "warehouse", "qty_on_hand", "qty_reserved", "unit_cost", "lot_code",
+                 "channel", "updated_at"]
+
+
+def version_rank(value_cols: list[str]) -> Column:
+    """A change row as a struct whose greatest value wins among rows of one key and commit time.
+
+    A delete wins; otherwise the greatest ``Op``, then the greatest values in the listed order, with NULL
+    lowest.
+    """
+    return F.struct(F.coalesce(F.col("Op") == "D", F.lit(False)).alias("deleted"), *_cols(["Op"] + value_cols))
+
+
 def latest_state(changes: DataFrame, value_cols: list[str], key: str = KEY, ts: str = TS,
                  as_of: str | dt.datetime | None = None) -> DataFrame:
     """Latest surviving version of every key, optionally as of a past moment.
 
-    Exact copies share ``(key, ts)`` and collapse in the first aggregation; the
-    second keeps each key's greatest commit time.  Both aggregations combine
+    Exact copies share ``(key, ts)`` and collapse in the first aggregation, where
+    :func:`version_rank` settles ties between different rows; the second keeps each key's greatest commit time.  Both aggregations combine
     map-side, so a hot key costs one partial row per input partition.
     Returns ``key``, ``Op``, the value columns, ``last_commit_ts`` and
     ``versions`` (distinct commit times up to ``as_of``); deleted keys are absent.
@@ -43,23 +56,19 @@ def latest_state(changes: DataFrame, value_cols: list[str], key: str = KEY, ts:
         changes = changes.filter(F.col(ts) <= ntz(as_of))
     per_commit = (changes
                   .groupBy(key, ts)
-                  .agg(F.max(F.struct(*_cols(["Op"] + value_cols))).alias("v")))
+                  .agg(F.max(version_rank(value_cols)).alias("v")))
     per_key = (per_commit
                .groupBy(key)
                .agg(F.max(F.struct(F.col(ts), F.col("v"))).alias("last"),
                     F.count(F.lit(1)).alias("versions")))
     return (per_key
-            .filter(F.col("last.v.Op").isNull() | (F.col("last.v.Op") != "D"))
+            .filter(~F.col("last.v.deleted"))
             .select(F.col(key),
                     *[F.col(f"last.v.{c}").alias(c) for c in value_cols],
                     F.col(f"last.{ts}").alias("last_commit_ts"),
                     F.col("versions")))
 
 
-STATE_COLUMNS = ["sku", "warehouse", "qty_on_hand", "qty_reserved", "unit_cost", "lot_code",
-                 "channel", "updated_at"]
-
-
 def changelog_current_state(changes: DataFrame) -> DataFrame:
     """Current state of the source table: the latest non-deleted version per key."""
     return latest_state(changes, STATE_COLUMNS)
@@ -68,7 +77,7 @@ def changelog_current_state(changes: DataFrame) -> DataFrame:
 CURRENT_STATE_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (
-           PARTITION BY stock_id ORDER BY _commit_ts DESC, Op DESC NULLS LAST, sku DESC NULLS LAST,
+           PARTITION BY stock_id ORDER BY _commit_ts DESC, coalesce(Op, '') = 'D' DESC, Op DESC NULLS LAST, sku DESC NULLS LAST,
            warehouse DESC NULLS LAST, qty_on_hand DESC NULLS LAST, qty_reserved DESC NULLS LAST,
            unit_cost DESC NULLS LAST, lot_code DESC NULLS LAST, channel DESC NULLS LAST,
            updated_at DESC NULLS LAST) AS rn
@@ -89,7 +98,7 @@ def stock_as_of_snapshot(changes: DataFrame, as_of: str | dt.datetime = "2024-03
 AS_OF_SNAPSHOT_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (
-           PARTITION BY stock_id ORDER BY _commit_ts DESC, Op DESC NULLS LAST,
+           PARTITION BY stock_id ORDER BY _commit_ts DESC, coalesce(Op, '') = 'D' DESC, Op DESC NULLS LAST,
            warehouse DESC NULLS LAST, qty_on_hand DESC NULLS LAST, qty_reserved DESC NULLS LAST) AS rn
   FROM stock_changes WHERE _commit_ts <= TIMESTAMP '2024-03-15 12:00:00')
 SELECT stock_id, warehouse, qty_on_hand, qty_reserved, _commit_ts AS last_commit_ts
@@ -97,6 +106,53 @@ FROM r WHERE rn = 1 AND (Op IS NULL OR Op <> 'D')
 """
 
 
+def warehouse_daily_stock(changes: DataFrame, first_day: str = "2024-03-01", last_day: str = "2024-03-31") -> DataFrame:
+    """Closing stock of every warehouse on each day, by the latest row of every key at the day's end.
+
+    Each key's last row of a day adds its stock to its warehouse from that day on and takes it out again on
+    the key's next day with changes, so keys are not repeated for the days between.  Running sums over a
+    warehouse's days (at most one row a day) give the closing figures.  Earlier history counts into the first
+    day.  A NULL warehouse is one of its own; NULL quantities count as 0.
+    """
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    day = F.greatest(F.to_date(TS), first)
+    closing = (changes.filter(F.to_date(TS) <= last)
+               .groupBy(KEY, day.alias("day"))
+               .agg(F.max(F.struct(F.col(TS), version_rank(STATE_COLUMNS).alias("v"))).alias("last"))
+               .withColumn("until", F.lead("day").over(Window.partitionBy(KEY).orderBy("day")))
+               .filter(~F.col("last.v.deleted")))
+
+    def move(at: str, sign: int) -> Column:
+        return F.struct(F.col(at).alias("day"), F.lit(sign).cast("bigint").alias("items"),
+                        *[(sign * F.coalesce(f"last.v.{q}", F.lit(0))).alias(q) for q in ("qty_on_hand", "qty_reserved")])
+
+    figures = ["items", "qty_on_hand", "qty_reserved"]
+    moves = (closing.select(F.col("last.v.warehouse").alias("warehouse"),
+                            F.explode(F.array(move("day", 1), move("until", -1))).alias("m"))
+             .select("warehouse", "m.*").filter(F.col("day").isNotNull())
+             .groupBy("warehouse", "day").agg(*[F.sum(c).alias(c) for c in figures]))
+    days = Window.partitionBy("warehouse").orderBy("day")
+    levels = moves.select("warehouse", "day", F.coalesce(F.date_sub(F.lead("day").over(days), 1), last).alias("until"),
+                          *[F.sum(c).over(days).alias(c) for c in figures])
+    return (levels.filter(F.col("items") > 0)
+            .select(F.explode(F.sequence("day", "until")).alias("day"), "warehouse", *figures))
+
+
+WAREHOUSE_DAILY_STOCK_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(DATE '2024-03-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS day),
+r AS (
+  SELECT d.day, c.*, row_number() OVER (
+           PARTITION BY d.day, stock_id ORDER BY _commit_ts DESC, coalesce(Op, '') = 'D' DESC, Op DESC NULLS LAST,
+           sku DESC NULLS LAST, warehouse DESC NULLS LAST, qty_on_hand DESC NULLS LAST,
+           qty_reserved DESC NULLS LAST, unit_cost DESC NULLS LAST, lot_code DESC NULLS LAST,
+           channel DESC NULLS LAST, updated_at DESC NULLS LAST) AS rn
+  FROM d JOIN stock_changes c ON c._commit_ts < d.day + INTERVAL 1 DAY)
+SELECT day, warehouse, count(*) AS items, CAST(sum(coalesce(qty_on_hand, 0)) AS BIGINT) AS qty_on_hand,
+       CAST(sum(coalesce(qty_reserved, 0)) AS BIGINT) AS qty_reserved
+FROM r WHERE rn = 1 AND (Op IS NULL OR Op <> 'D') GROUP BY day, warehouse
+"""
+
+
 def next_in_key(df: DataFrame, key: str, ts: str, bucket: Column) -> DataFrame:
     """Add ``next_ts``: the key's next greater ``ts`` (NULL for its last row).
 

@@ -280,6 +280,13 @@ def reload_table(spark: SparkSession, source_path: str, target_path: str, stagin
     return {"status": "loaded", "rows_before": before, "rows_after": after}
 
 
+def rewrite_and_reload(spark: SparkSession, folder: str, warehouse_table: str, target_files: int) -> DataFrame:
+    """Compact a lake folder, reload the warehouse table from the result and return the table's rows."""
+    compact_table(spark, folder, hidden_beside(folder, "staging"), target_files)
+    reload_table(spark, folder, warehouse_table, hidden_beside(warehouse_table, "staging"))
+    return spark.read.parquet(warehouse_table)
+
+
 def lake_table_scan(spark: SparkSession, table_path: str, with_file_path: bool = True) -> DataFrame:
     """Every row of every Parquet file of one lake table, schemas merged by name.
 

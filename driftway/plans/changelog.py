@@ -35,6 +35,11 @@ def stock_as_of_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stock_as_of_snapshot(_changes(spark, data_dir), "2024-03-15 12:00:00")
 
 
+def warehouse_daily_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closing stock of every warehouse on each day of March 2024."""
+    return ops.warehouse_daily_stock(_changes(spark, data_dir), "2024-03-01", "2024-03-31")
+
+
 def stock_validity_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity interval of every version."""
     return ops.stock_validity_intervals(_changes(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftway.functions.text import op_label
+from driftway.operators.changelog import STATE_COLUMNS, version_rank
 from driftway.streaming.ingest import read_text, widest_schema, write_text
 
 
@@ -86,9 +87,6 @@ SELECT date_trunc('hour', _commit_ts) AS window_start, count(*) AS rows,
 FROM stock_changes GROUP BY 1
 """
 
-STATE_COLUMNS = ["sku", "warehouse", "qty_on_hand", "qty_reserved", "unit_cost", "lot_code", "channel",
-                 "updated_at"]
-
 
 def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint: str,
                          files_per_merge: int = 1) -> DataFrame:
@@ -107,7 +105,7 @@ def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint:
     new version; ``_state.json`` names the latest, so a restart resumes from
     the last merged file.
     """
-    state_schema = ("stock_id bigint, last struct<_commit_ts: timestamp_ntz, v: struct<Op: string, "
+    state_schema = ("stock_id bigint, last struct<_commit_ts: timestamp_ntz, v: struct<deleted: boolean, Op: string, "
                     "sku: string, warehouse: string, qty_on_hand: bigint, qty_reserved: bigint, "
                     "unit_cost: double, lot_code: string, channel: string, updated_at: timestamp_ntz>>, "
                     "versions bigint")
@@ -124,8 +122,8 @@ def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint:
         cols = {c.lower(): c for c in batch.columns}
         vals = [(F.col(cols[c.lower()]) if c.lower() in cols else F.lit(None)).cast(t)
                 for c, t in zip(["Op"] + STATE_COLUMNS, types)]
-        rows = batch.select("stock_id", "_commit_ts",
-                            F.struct(*[v.alias(n) for v, n in zip(vals, ["Op"] + STATE_COLUMNS)]).alias("v"))
+        rows = (batch.select("stock_id", "_commit_ts", *[v.alias(n) for v, n in zip(vals, ["Op"] + STATE_COLUMNS)])
+                .select("stock_id", "_commit_ts", version_rank(STATE_COLUMNS).alias("v")))
         pairs = rows.select("stock_id", "_commit_ts").distinct()
         seen_path = f"{out}/seen"
         prev = current_version()
@@ -157,6 +155,6 @@ def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint:
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     final = spark.read.schema(state_schema).parquet(f"{out}/state/{current_version()}")
-    return (final.filter(F.col("last.v.Op").isNull() | (F.col("last.v.Op") != "D"))
+    return (final.filter(~F.col("last.v.deleted"))
             .select("stock_id", *[F.col(f"last.v.{c}").alias(c) for c in STATE_COLUMNS],
                     F.col("last._commit_ts").alias("last_commit_ts"), "versions"))

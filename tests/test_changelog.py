@@ -11,6 +11,7 @@ CASES = [
     (jobs.drifting_changelog_summary, ops.DRIFTING_CHANGELOG_SUMMARY_SQL),
     (jobs.changelog_current_state, ops.CURRENT_STATE_SQL),
     (jobs.stock_as_of_snapshot, ops.AS_OF_SNAPSHOT_SQL),
+    (jobs.warehouse_daily_stock, ops.WAREHOUSE_DAILY_STOCK_SQL),
     (jobs.stock_validity_intervals, ops.VALIDITY_INTERVALS_SQL),
     (jobs.duplicate_change_rows, ops.DUPLICATE_CHANGE_ROWS_SQL),
     (jobs.change_volume_by_day, ops.CHANGE_VOLUME_BY_DAY_SQL),
@@ -102,3 +103,10 @@ def test_heavy_hitters_sketch_under_pressure(spark):
     n = len(keys)
     assert set(got) == {7, 8}
     assert 3000 <= got[7] <= 3000 + 0.01 * n and 900 <= got[8] <= 900 + 0.01 * n
+
+
+def test_delete_wins_a_tie_on_commit_time(spark):
+    rows = [(1, "D", 5), (1, "U", 9), (2, "I", 1), (2, "U", 0), (3, None, 7)]
+    changes = (spark.createDataFrame(rows, "stock_id long, Op string, qty_on_hand long")
+               .withColumn("_commit_ts", F.to_timestamp_ntz(F.lit("2024-03-01 00:00:00"))))
+    assert {tuple(r)[:2] for r in ops.latest_state(changes, ["qty_on_hand"]).collect()} == {(2, 0), (3, 7)}

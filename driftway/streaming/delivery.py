@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 
 from driftway.functions.jsonconform import conform_frame
 from driftway.functions.timecols import zero_padded_keys
+from driftway.operators.conform import NO_SCHEMA
 from driftway.streaming.ingest import exists, write_text
 
 KEYS = ["year", "month", "day"]
-NO_SCHEMA = "no declared schema"
 
 
 def _replace(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:

@@ -152,6 +152,15 @@ def test_conform_all_round_trip(spark, request, folder):
     assert got == {e: tuple(v) for e, v in counts.items()} | {e: (0, 0) for e in got if e not in counts}
 
 
+def test_entity_without_schema_is_kept_as_rejected(spark, small_dir, tmp_path):
+    replies = spark.read.parquet(f"{small_dir}/api_replies.parquet")
+    schemas = ops.declared_schemas(spark.read.parquet(f"{small_dir}/entity_schemas.parquet"))
+    schemas.pop("customer")
+    want = replies.filter("status_code = 200 AND entity = 'customer'").select("reply_id").distinct().count()
+    rows = {r.entity: r for r in ops.conform_all_entities(replies, schemas, str(tmp_path)).collect()}
+    assert (rows["customer"].records, rows["customer"].rejected) == (0, want) and want > 0
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_multi_entity_extract(spark, request, folder):
     d = request.getfixturevalue(folder)

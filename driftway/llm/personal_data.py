@@ -50,21 +50,18 @@ DIGIT_WORD = rf"\b(?:{'|'.join(SPELLED_DIGITS)})\b"
 OPEN, CLOSE, GAP = r"[\[({<]\s?", r"\s?[\])}>]", r"(?<!\s)\s*+"
 DOT_WORD = rf"(?:{OPEN}(?:dot|punkt|point|punto){CLOSE}|(?<=\s)(?:dot|punkt|point|punto)(?=\s))"
 LOOK_ALIKE = rf"(?-i:[{''.join(LOOK_ALIKES)}！-～]|(?![0-9])\d)"
+#: Where a disguise can start: white space, an opening bracket, a word, or any character that is not ASCII.
+START = r"(?=[\s\[({<\x80-\U0010ffff]|\b[a-z])"
 #: The disguises, each with the name of what it stands for.
 DISGUISE = re.compile(
-    rf"(?P<sign>{LOOK_ALIKE})"
+    rf"{START}(?:(?P<sign>{LOOK_ALIKE})"
     rf"|(?P<at>{GAP}(?:{OPEN}(?:at|@|ät){CLOSE}|(?<=\s)at(?=\s[\w-]++(?:\s*{DOT_WORD}\s*[\w-]++)))\s*)"
     rf"|(?P<dot>{GAP}{DOT_WORD}\s*)"
     rf"|(?P<digit>{DIGIT_WORD})(?:[\s-]+(?=(?:{DIGIT_WORD}|[0-9])))?"
-    rf"|(?P<plus>\bplus\s+(?=(?:{DIGIT_WORD}|[0-9])))",
+    rf"|(?P<plus>\bplus\s+(?=(?:{DIGIT_WORD}|[0-9]))))",
     re.IGNORECASE)
-#: A lower-cased text without any of these hides no identifier; a single digit word is ordinary prose.
-HINTS = [re.compile(hint) for hint in (
-    LOOK_ALIKE,
-    rf"{OPEN}(?:at|@|ät|dot|punkt|point|punto){CLOSE}",
-    rf"\sat\s[\w-]++\s+{DOT_WORD}",
-    rf"(?:{'|'.join(SPELLED_DIGITS)})[\s-]+(?:{DIGIT_WORD}|{DOT_WORD})",
-)]
+#: Letters that the pattern takes for "s" and "i" when it ignores case, but lower() keeps apart.
+SAME_LETTERS = str.maketrans("ſıİ", "sii")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -120,7 +117,7 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, bool]]]:
             plain = LOOK_ALIKES.get(found) if found in LOOK_ALIKES else unicodedata.normalize("NFKC", found)
             plain = str(unicodedata.decimal(plain)) if len(plain) == 1 and plain.isdecimal() else plain
         else:
-            plain = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or SPELLED_DIGITS[found.lower()]
+            plain = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or SPELLED_DIGITS[found.translate(SAME_LETTERS).lower()]
         add(plain, match.start(), False)
         copied = match.end()
     add(text[copied:], copied, True)
@@ -136,9 +133,8 @@ def personal_spans(text: str | None) -> list[dict]:
         return []
     plain = sorted(identifiers(text), key=lambda span: span[1])
     spans = [(start, KINDS.index(kind), end, True) for kind, start, end in plain]
-    lowered = text.lower()
-    if any(hint.search(lowered) for hint in HINTS):
-        normal, pieces = undisguised(text)
+    normal, pieces = undisguised(text)
+    if len(pieces) > 1:
         starts = [piece[0] for piece in pieces]
         taken = sorted((start, end) for _, start, end in plain)
         reach = [0]

@@ -60,24 +60,26 @@ SUBTREES = pa.list_(pa.int64())
 
 
 class Element:
-    """One element: its children in order, texts and elements mixed."""
+    """One element: its children in order, texts and elements mixed; ``named`` if only its class or id makes it noise."""
 
-    __slots__ = ("tag", "noise", "children")
+    __slots__ = ("tag", "noise", "named", "children")
 
-    def __init__(self, tag: str, noise: bool = False):
-        self.tag, self.noise, self.children = tag, noise, []
+    def __init__(self, tag: str, noise: bool = False, named: bool = False):
+        self.tag, self.noise, self.named, self.children = tag, noise, named, []
 
 
-def is_noise(tag: str, attributes: str) -> bool:
+def is_noise(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether the element is noise, and whether only its class or id says so."""
     if tag in NOISE_TAGS:
-        return True
-    if tag in MAIN:
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes) if attributes else ():
+        return True, False
+    named = False
+    for name, *values in ATTRIBUTE.findall(attributes) if attributes and tag not in MAIN else ():
         value = "".join(values)
-        if value.lower() in NOISE_ROLES if name.lower() == "role" else NOISE_WORDS.search(value):
-            return True
-    return False
+        if name.lower() != "role":
+            named = named or bool(NOISE_WORDS.search(value))
+        elif value.lower() in NOISE_ROLES:
+            return True, False
+    return named, named
 
 
 def parse(html: str) -> Element:
@@ -112,8 +114,10 @@ def parse(html: str) -> Element:
         around = opened[blocks[-1] if tag in BLOCKS else -1].tag
         if tag in BLOCKS and around == "p" or tag in CLOSED_BY.get(around, ()):
             close(blocks[-1] if tag in BLOCKS else len(opened) - 1)
-        noise = is_noise(tag, match[3]) or tag == "header" and not (depths["article"] or depths["main"])
-        element = Element(tag, noise)
+        noise, named = is_noise(tag, match[3])
+        if tag == "header" and not (depths["article"] or depths["main"]):
+            noise, named = True, False
+        element = Element(tag, noise, named)
         opened[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(html, at)
@@ -137,6 +141,64 @@ def walk(top: Element, skip: Callable[[Element], bool]) -> Iterator[tuple[Elemen
             stack.extend((child, False) for child in reversed(node.children) if isinstance(child, str) or not skip(child))
 
 
+class Box:
+    """What an element marked as noise by its name holds; ``own`` words are in no other such element inside it."""
+
+    __slots__ = ("element", "around", "within", "words", "own", "mains", "articles", "longest")
+
+    def __init__(self, element: Element | None = None, around: Box | None = None, within: bool = False):
+        self.element, self.around, self.within = element, around, within
+        self.words = self.own = self.mains = self.articles = self.longest = 0
+
+
+def keep_wrappers(top: Element) -> None:
+    """Clear the noise mark of elements whose class or id names a side box or the like, but that wrap the main text.
+
+    Such an element holds the main element or the page's only article, or more words than the rest of the
+    page.  Of several articles the longest counts, so a long list of comments or teasers is no main text.
+    """
+    page = box = Box()
+    boxes: list[Box] = []
+    articles: list[int] = []  # words of the open articles
+    inside = 0
+    for node, ended in walk(top, lambda element: element.noise and not element.named):
+        if isinstance(node, str):
+            words = len(node.split())
+            box.words += words
+            box.own += words
+            if articles:
+                articles[-1] += words
+        elif not ended:
+            if node.named:
+                box = Box(node, box, inside > 0)
+                boxes.append(box)
+            inside += node.tag in MAIN
+            box.mains += node.tag == "main"
+            if node.tag == "article":
+                box.articles += 1
+                articles.append(0)
+        else:
+            inside -= node.tag in MAIN
+            if node.tag == "article":
+                words = articles.pop()
+                box.longest = max(box.longest, words)
+                if articles:
+                    articles[-1] += words
+            if node.named:
+                inner, box = box, box.around
+                box.words += inner.words
+                box.mains += inner.mains
+                box.articles += inner.articles
+                box.longest = max(box.longest, inner.longest)
+    kept = page.own
+    for box in sorted(boxes, key=lambda box: -box.words):
+        if box.around is page or not box.around.element.noise:
+            weight = box.longest if box.articles else 0 if box.within else box.words
+            if box.mains or box.articles == page.articles == 1 or weight > kept:
+                box.element.noise = False
+                kept += box.own
+
+
 def subtree_hashes(top: Element) -> dict[int, int]:
     """By element, the signed hash of its tag and everything in it, for elements that a template may hold.
 
@@ -189,6 +251,7 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
     if not html:
         return ""
     top = parse(html)
+    keep_wrappers(top)
     leave = set(template or ())
     blocks: list[str] = []
     pending: list[str] = []

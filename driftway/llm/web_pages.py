@@ -2,7 +2,8 @@
 
 Pages of one host share menus, footers and boxes.  Every element subtree outside the running text is
 hashed with its markup and words, Spark counts on how many pages of the host each hash occurs, and
-subtrees that recur on many of them are deleted.  Elements whose tag, role, class or id names them as
+subtrees that recur on many of them are deleted.  Pages with the same main text count as one, so the
+content of a page that a host serves in many copies is no template.  Elements whose tag, role, class or id names them as
 navigation, advert, notice, form or reader comments are deleted wherever they occur, so a host with
 few pages is cleaned as well.  Paragraphs and headings of an article are never deleted for recurring.
 """
@@ -56,7 +57,11 @@ NOISE_WORDS = re.compile(
 MAIN = ("article", "main")
 #: Parts into which the pages of each host are dealt.
 HOST_PARTS = 256
-SUBTREES = pa.list_(pa.int64())
+SUBTREES = pa.struct([("text", pa.int64()), ("hashes", pa.list_(pa.int64()))])
+
+
+def signed(digest: int) -> int:
+    return digest - (digest >> 63 << 64)
 
 
 class Element:
@@ -216,7 +221,7 @@ def subtree_hashes(top: Element) -> dict[int, int]:
         else:
             digest = building.pop().intdigest()
             if node.tag in BLOCKS and node.tag not in MAIN and node is not top and not (inside and node.tag in PROSE):
-                hashes[id(node)] = digest - (digest >> 63 << 64)
+                hashes[id(node)] = signed(digest)
             inside -= node.tag in MAIN
             if building:
                 building[-1].update(digest.to_bytes(8, "little"))
@@ -238,9 +243,46 @@ def main_content(top: Element) -> Element:
     return top
 
 
-def page_subtrees(html: str | None) -> list[int]:
-    """Distinct hashes of the page's subtrees that a site template may hold."""
-    return sorted(set(subtree_hashes(parse(html)).values())) if html else []
+def page_subtrees(html: str | None) -> dict | None:
+    """Hash of the page's main text, and the distinct hashes of its subtrees that a site template may hold."""
+    if not html:
+        return None
+    top = parse(html)
+    keep_wrappers(top)
+    text = "\n".join(filter(None, text_blocks(main_content(top), set())))
+    return {"text": signed(xxhash.xxh3_64_intdigest(text.encode())), "hashes": sorted(set(subtree_hashes(top).values()))}
+
+
+def template_parts(top: Element, content: Element, template: set[int]) -> set[int]:
+    """Ids of the elements of ``content`` that are in the template, but for those that hold most of its words."""
+    hashes = subtree_hashes(top)
+    found: dict[int, int] = {}
+    words = [0]
+    for node, ended in walk(content, lambda element: element.noise):
+        if isinstance(node, str):
+            words[-1] += len(node.split())
+        elif not ended:
+            words.append(0)
+        else:
+            held = words.pop()
+            words[-1] += held
+            if hashes.get(id(node)) in template:
+                found[id(node)] = held
+    return {part for part, held in found.items() if 2 * held <= words[0]}
+
+
+def text_blocks(content: Element, leave: set[int]) -> Iterator[str]:
+    """The blocks of text in ``content`` without noise and the elements whose ids are in ``leave``."""
+    pending: list[str] = []
+    for node, _ in walk(content, lambda element: element.noise or id(element) in leave):
+        if isinstance(node, str):
+            pending.append(node)
+        elif node.tag == "br":
+            pending.append(" ")
+        elif node.tag in BLOCKS and pending:
+            yield WHITE_SPACE.sub(" ", unescape("".join(pending))).strip()
+            pending = []
+    yield WHITE_SPACE.sub(" ", unescape("".join(pending))).strip()
 
 
 def main_text(html: str | None, template: list[int] | None = None) -> str:
@@ -252,31 +294,20 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
         return ""
     top = parse(html)
     keep_wrappers(top)
-    leave = set(template or ())
-    blocks: list[str] = []
-    pending: list[str] = []
-    hashes = subtree_hashes(top) if leave else {}
-    for node, _ in walk(main_content(top), lambda element: element.noise or hashes.get(id(element)) in leave):
-        if isinstance(node, str):
-            pending.append(node)
-        elif node.tag == "br":
-            pending.append(" ")
-        elif node.tag in BLOCKS and pending:
-            blocks.append(WHITE_SPACE.sub(" ", unescape("".join(pending))).strip())
-            pending = []
-    blocks.append(WHITE_SPACE.sub(" ", unescape("".join(pending))).strip())
-    return "\n".join(filter(None, blocks))
+    content = main_content(top)
+    leave = template_parts(top, content, set(template)) if template else set()
+    return "\n".join(filter(None, text_blocks(content, leave)))
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.3) -> DataFrame:
     """``pages`` (url, html and any other columns) with a column ``main_text``.
 
-    A subtree belongs to the host's template if it occurs on at least ``min_pages`` of the host's pages
-    and on ``min_share`` of them.  Pages without URL form one host.  Null and empty pages have empty text.
+    A subtree belongs to the host's template if it occurs on at least ``min_pages`` of the host's distinct
+    pages and on ``min_share`` of them.  Pages without URL form one host.  Null and empty pages have empty text.
     """
-    found = pages.select(host_of("url").alias("host"), per_value(page_subtrees, SUBTREES)("html").alias("subtrees"))
-    sizes = pages.groupBy(host_of("url").alias("host")).agg(F.count("*").alias("n_pages"))
-    templates = (found.select("host", F.explode("subtrees").alias("subtree"))
+    found = pages.select(host_of("url").alias("host"), per_value(page_subtrees, SUBTREES)("html").alias("page"))
+    sizes = pages.groupBy(host_of("url").alias("host")).agg(F.count_distinct(F.xxhash64("html")).alias("n_pages"))
+    templates = (found.select("host", "page.text", F.explode("page.hashes").alias("subtree")).distinct()
                  .groupBy("host", "subtree").agg(F.count("*").alias("n_found"))
                  .filter(F.col("n_found") >= min_pages).join(sizes, "host")
                  .filter(F.col("n_found") >= min_share * F.col("n_pages"))

@@ -112,6 +112,19 @@ def test_template_boxes_of_a_host_are_removed(spark):
     assert found[3] == "Own text 3." and found[99] == "Follow our channel\nSame words.\nOwn text 99." and found[100] == ""
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    copy = "<script>track({})</script><article><div><p>One story in many copies.</p></div></article>"
+    counted = "<article><div><p>A story that only a counter tells apart.</p></div><p>Read {} times</p></article>"
+    rows = [(i, f"http://a.example/{i}", copy.format(i)) for i in range(12)]
+    rows += [(i, f"http://b.example/{i}", counted.format(i)) for i in range(20, 32)]
+    rows += [(i, f"http://c.example/{i}", "<div><p>One line.</p><p>Another line.</p><p>The last.</p></div>") for i in range(40, 52)]
+    found = {r.page_id: r.main_text for r in web_pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[i] for i in range(12)} == {"One story in many copies."}
+    assert found[25] == "A story that only a counter tells apart.\nRead 25 times"
+    assert {found[i] for i in range(40, 52)} == {"One line.\nAnother line.\nThe last."}
+
+
 def test_url_rules_and_model(spark):
     rows = ["http://x.org/a", "https://EXAMPLE.org/en/12?q=1", "http://example.org/es/1", "http://a.com/de/1", "http://a.com/fr/",
             "http://badexample.org/es/1", "no url", None, "http://a.net", "http://org"]

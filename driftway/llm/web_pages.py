@@ -299,11 +299,12 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
     return "\n".join(filter(None, text_blocks(content, leave)))
 
 
-def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.3) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.001) -> DataFrame:
     """``pages`` (url, html and any other columns) with a column ``main_text``.
 
     A subtree belongs to the host's template if it occurs on at least ``min_pages`` of the host's distinct
-    pages and on ``min_share`` of them.  Pages without URL form one host.  Null and empty pages have empty text.
+    pages and on ``min_share`` of them.  The share is small, as a section of a large host has its own menu; it
+    only bounds the number of parts that are kept for a host.  Pages without URL form one host.  Null and empty pages have empty text.
     """
     found = pages.select(host_of("url").alias("host"), per_value(page_subtrees, SUBTREES)("html").alias("page"))
     sizes = pages.groupBy(host_of("url").alias("host")).agg(F.count_distinct(F.xxhash64("html")).alias("n_pages"))

@@ -125,6 +125,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert {found[i] for i in range(40, 52)} == {"One line.\nAnother line.\nThe last."}
 
 
+def test_boxes_of_a_section_are_removed(spark):
+    page = "<div><div><span>More from section {}</span></div><p>The story of page {} is told here.</p></div>"
+    rows = [(i, f"http://a.example/{i}", page.format(i % 5, i)) for i in range(60)]
+    found = {r.page_id: r.main_text for r in web_pages.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"The story of page {i} is told here." for i in range(60)}
+
+
 def test_url_rules_and_model(spark):
     rows = ["http://x.org/a", "https://EXAMPLE.org/en/12?q=1", "http://example.org/es/1", "http://a.com/de/1", "http://a.com/fr/",
             "http://badexample.org/es/1", "no url", None, "http://a.net", "http://org"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftway.llm import (chats, contamination, languages, near_duplicates, personal_data, quality, shards, tokens,
-                          urls, web_pages)
+from driftway.llm import (chats, contamination, divergence, languages, near_duplicates, personal_data, quality, repeats,
+                          shards, shared_shingles, tokens, urls, web_pages)
 from driftway.sources.tables import read_table
 
 URL_RULES = [
@@ -99,3 +99,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.fit(documents.filter(~held_out).select("doc_id", "text", "lang"))
     return languages.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", F.col("language.code").alias("lang_pred"), "language.score")
+
+
+def source_vocabulary_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the vocabularies of a language's sources lie apart, and the terms that stand out in each."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those that share most of their shingles, and the one to keep of each."""
+    found = shared_shingles.similar_documents(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def repeated_runs(documents: DataFrame) -> DataFrame:
+    """Per document how many runs its text has, the longest of them, and digests of all runs and of the text without them."""
+    found = repeats.collapse_repeats(documents)
+    longest = F.element_at(F.array_sort("runs", lambda a, b: F.when(a["length"] != b["length"], b["length"] - a["length"])
+                                        .when(a["start"] != b["start"], a["start"] - b["start"])
+                                        .otherwise(a["period"] - b["period"]).cast("int")), 1)
+    lines = F.array_join(F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return (found.withColumn("longest", F.when(F.size("runs") > 0, longest))
+            .select(F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+                    F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+                    F.sha2(F.coalesce("collapsed", F.lit("")).cast("binary"), 256).alias("collapsed_sha256")))

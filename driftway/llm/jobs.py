@@ -45,11 +45,9 @@ def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the bytes they decode to."""
-    ranks = tokens.broadcast_ranks(spark, ranks_path)
-    encoded = tokens.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), ranks)
-    return tokens.decode_ids(encoded.select("doc_id", "ids"), ranks).select(
-        "doc_id", tokens.token_count("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    found = tokens.encode_and_decode(read_table(spark, data_dir, "documents"), tokens.broadcast_ranks(spark, ranks_path))
+    return found.select(F.col("id").alias("doc_id"), tokens.token_count("ids").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,6 +146,21 @@ def decode_ids(encoded: DataFrame, ranks: Broadcast, ids_column: str = "ids") ->
     return encoded.withColumn("decoded", decode(ids_column))
 
 
+def encode_and_decode(documents: DataFrame, ranks: Broadcast, id_column: str = "doc_id", text_column: str = "text",
+                      pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """(id, ids, decoded) for every row: its text's packed token ids, and the bytes that those stand for.
+
+    Each text is encoded once, to check that nothing is lost.  Null texts have no ids, like empty ones.
+    """
+    def both(text: str | None) -> dict:
+        pairs = loaded_pairs(ranks)
+        ids = pairs.encode(text, regex.compile(pattern))
+        return {"ids": ids, "decoded": pairs.decode(ids)}
+
+    tokens = per_value(both, pa.struct([("ids", pa.binary()), ("decoded", pa.binary())]))(text_column)
+    return documents.select(F.col(id_column).alias("id"), tokens.alias("tokens")).select("id", "tokens.*")
+
+
 def token_count(ids_column: str = "ids") -> Column:
     """Number of ids in a column of packed ids."""
     return (F.octet_length(ids_column) / 4).cast("long")

@@ -14,8 +14,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Runs of letters; every character outside ASCII counts as one.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What separates terms: ASCII characters that are no letters.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Shares are counted in parts of this number.
 UNIT = 1_000_000_000
 MAX_TERMS = 2**31 - 1
@@ -46,7 +46,7 @@ def term_counts(documents: DataFrame, min_documents: int) -> tuple[DataFrame, Da
     every executor; it grows with the number of frequent words, not with the documents.
     """
     terms = documents.select("lang", "source", F.transform(
-        F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(TERM), F.lit(0)),
+        F.array_remove(F.split(ascii_lower(F.col("text")), BETWEEN_TERMS), ""),
         lambda term: F.concat("lang", F.lit(" "), term)).alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents),
                             vocabSize=MAX_TERMS).fit(terms)

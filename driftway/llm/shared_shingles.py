@@ -36,8 +36,8 @@ FACTORS = (np.random.default_rng(7).integers(0, 2**31, PLACES, dtype=np.uint32)
 BLOCK = 1 << 12
 #: How much less than the texts their signatures may agree: more than four standard deviations.
 SLACK = 0.15
-#: Rounds that link nothing end the search once they look this far.
-FAR = 16
+#: The first round looks at the next document of each order, every later one this many times as far.
+FURTHER = 16
 SKETCH = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64()), ("signature", pa.binary())])
 
 
@@ -125,7 +125,7 @@ def linked_sets(sets: DataFrame, texts_of, shingle_words: int, least_percent: in
     """(node, root) of all sets that link to another one; ``texts_of`` fetches a text for each node it is given."""
     roots, texts = None, None
     for step in count():
-        window = 4**step
+        window = FURTHER**step
         placed = sets.withColumn("root", F.col("node")) if roots is None else (
             sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
         places = crowded_places(placed).checkpoint()
@@ -135,7 +135,7 @@ def linked_sets(sets: DataFrame, texts_of, shingle_words: int, least_percent: in
         pairs = neighbours(placed, places, window, least_percent / 100 - SLACK)
         links = confirmed(pairs, texts, shingle_words, least_percent).checkpoint()
         if links.isEmpty():
-            if window >= FAR:
+            if step:
                 return links.toDF("node", "root") if roots is None else roots
         else:
             roots = connected_components(links if roots is None else links.union(roots)).checkpoint()

@@ -96,7 +96,7 @@ def plain_divergence(rows, min_documents, top_terms):
     counts, holders, found = defaultdict(Counter), defaultdict(Counter), set()
     for row in rows:
         text, lang, source = (value or "" for value in row)
-        terms = re.findall(divergence.TERM, text.translate(lower))
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.translate(lower))
         counts[lang, source].update(terms)
         holders[lang].update(set(terms))
     distance = lambda p, q: (p - q) ** 2 // (p + q)

@@ -1,20 +1,20 @@
 """Converting JSON text to a declared nested schema with lenient, case-insensitive rules.
 
 ``from_json`` with a struct schema is case-sensitive and rejects quoted
-numbers, so conversion goes level by level through ``map<string,string>``:
-each object is parsed into a map whose values keep nested JSON as compact
-text, keys are matched to declared names ignoring case, and each value is
-converted by its declared type.  Everything is a built-in expression, so the
-work stays in the JVM and inside whole-stage code generation.
+numbers, so conversion goes level by level: each object is parsed once into
+a map whose values keep nested JSON as compact text, keys are matched to
+declared names ignoring case, and each value is converted by its declared
+type.  Everything is a built-in expression, so the work stays in the JVM.
 
 Rules
 -----
-* the text must be one JSON object, else ``malformed_json``;
+* the text must be one JSON object, else ``malformed_json``; so is a text
+  nested deeper than Spark's JSON reader allows (1,000 levels);
 * two keys of one object equal ignoring case give ``duplicate_key``;
 * unknown keys are dropped, missing or null ones give NULL;
 * a declared string takes text as is and any other JSON value as its compact
   JSON text; double and int take numbers or numeric text; boolean takes
-  true/false; arrays and objects must be JSON arrays and objects;
+  true/false; arrays and objects take JSON arrays and objects, also quoted;
 * any other mismatch gives ``type_mismatch``.
 
 A record gets the first reason in the order malformed_json, duplicate_key,
@@ -23,10 +23,6 @@ type_mismatch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import pandas as pd
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,18 +30,8 @@ from pyspark.sql import types as T
 MALFORMED = "malformed_json"
 DUPLICATE = "duplicate_key"
 MISMATCH = "type_mismatch"
-
-@dataclass
-class Converted:
-    """A converted value with its failure flags (all three are columns)."""
-
-    value: Column
-    mismatch: Column
-    duplicate: Column
-
-
-def _false() -> Column:
-    return F.lit(False)
+#: Reasons by flaw: a value has the greatest flaw of its parts, and 0 if it converts.
+REASONS = {1: MISMATCH, 2: DUPLICATE, 3: MALFORMED}
 
 
 def parse_object(text: Column) -> Column:
@@ -66,242 +52,89 @@ def member(obj: Column, name: str) -> Column:
     return F.get(F.map_values(F.map_filter(obj, lambda k, v: F.lower(k) == F.lit(lname))), 0)
 
 
-def _scalar(text: Column, dtype: T.DataType) -> Converted:
-    if isinstance(dtype, T.StringType):
-        return Converted(text, _false(), _false())
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        value = text.try_cast("double")
-        return Converted(value.cast(dtype), text.isNotNull() & value.isNull(), _false())
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        whole = text.try_cast("bigint")
-        as_double = text.try_cast("double")
-        integral = F.when(whole.isNotNull(), whole).when(
-            as_double == F.floor(as_double), F.floor(as_double).try_cast("bigint"))
-        value = integral.try_cast(dtype.simpleString())
-        return Converted(value, text.isNotNull() & value.isNull(), _false())
-    if isinstance(dtype, T.BooleanType):
-        value = F.when(text == "true", True).when(text == "false", False)
-        return Converted(value, text.isNotNull() & value.isNull(), _false())
-    raise TypeError(f"unsupported declared type {dtype.simpleString()}")
-
-
-def convert(text: Column, dtype: T.DataType) -> Converted:
-    """Convert JSON text (a member value) to ``dtype``; NULL text stays NULL."""
-    if isinstance(dtype, T.StructType):
-        obj = parse_object(text)
-        fields = [(f, convert(member(obj, f.name), f.dataType)) for f in dtype.fields]
-        is_obj = obj.isNotNull()
-        value = F.when(is_obj, F.struct(*[c.value.alias(f.name) for f, c in fields]))
-        child_mismatch = F.greatest(_false(), *[c.mismatch for _, c in fields]) if fields else _false()
-        child_dup = F.greatest(_false(), *[c.duplicate for _, c in fields]) if fields else _false()
-        mismatch = (text.isNotNull() & ~is_obj) | (is_obj & child_mismatch)
-        duplicate = is_obj & (has_duplicate_keys(text) | child_dup)
-        return Converted(value, F.coalesce(mismatch, _false()), F.coalesce(duplicate, _false()))
-    if isinstance(dtype, T.ArrayType):
-        arr = F.from_json(text, "array<string>")
-        elem = dtype.elementType
-        value = F.transform(arr, lambda e: convert(e, elem).value)
-        mismatch = (text.isNotNull() & arr.isNull()) | F.exists(arr, lambda e: convert(e, elem).mismatch)
-        duplicate = F.exists(arr, lambda e: convert(e, elem).duplicate)
-        return Converted(value, F.coalesce(mismatch, _false()), F.coalesce(duplicate, _false()))
-    return _scalar(text, dtype)
-
-
-def conform_record(body: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """``(record, reason)`` as single expressions, for small schemas and tests.
-
-    Every field re-parses its parent here; for real tables use
-    :func:`conform_frame`, which parses each object once.
-    """
-    obj = parse_object(body)
-    fields = [(f, convert(member(obj, f.name), f.dataType)) for f in schema.fields]
-    dup = has_duplicate_keys(body) | F.greatest(_false(), *[c.duplicate for _, c in fields])
-    mismatch = F.greatest(_false(), *[c.mismatch for _, c in fields])
-    reason = (F.when(obj.isNull(), F.lit(MALFORMED))
-              .when(dup, F.lit(DUPLICATE))
-              .when(mismatch, F.lit(MISMATCH)))
-    record = F.when(reason.isNull(), F.struct(*[c.value.alias(f.name) for f, c in fields]))
-    return record, reason
+def let(value: str, name: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, worked out once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _type_tree(dtype: T.DataType):
-    """A picklable description of a declared type for the per-batch converter."""
+def converted(text: str, dtype: T.DataType, level: int = 0) -> str:
+    """SQL for (value, flaw) of the JSON value in ``text``, converted to ``dtype``; a NULL text gives NULL."""
+    if isinstance(dtype, T.StringType):
+        return f"named_struct('value', {text}, 'flaw', 0)"
     if isinstance(dtype, T.StructType):
-        return ("struct", [(f.name, _type_tree(f.dataType)) for f in dtype.fields])
+        return converted_object(f"from_json({text}, 'map<string,string>')", dtype, level, f"if({text} IS NULL, 0, 1)")
     if isinstance(dtype, T.ArrayType):
-        return ("array", _type_tree(dtype.elementType))
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return ("double",)
-    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-        return ("int",)
+        items, item = f"items{level}", f"item{level}"
+        inner = converted(item, dtype.elementType, level + 1)
+        parts = f"transform(from_json({text}, 'array<string>'), {item} -> {inner})"
+        return let(parts, items, f"named_struct('value', {items}.value, 'flaw', if({items} IS NULL, if({text} IS NULL, 0, 1), "
+                                 f"coalesce(array_max({items}.flaw), 0)))")
     if isinstance(dtype, T.BooleanType):
-        return ("boolean",)
-    if isinstance(dtype, T.StringType):
-        return ("string",)
-    raise TypeError(f"unsupported declared type {dtype.simpleString()}")
-
-
-class _Pairs(list):
-    """A JSON object as its (key, value) pairs, duplicates kept."""
-
-
-class _Mismatch(Exception):
-    pass
-
-
-def _number(value, integral: bool):
-    import math
-    if isinstance(value, bool) or value is None:
-        raise _Mismatch
-    if isinstance(value, str):
-        if "_" in value or not value.isascii():  # Python reads these as numbers, JSON writers don't mean them
-            raise _Mismatch
-        try:
-            value = float(value)
-        except ValueError:
-            raise _Mismatch from None
-    if not isinstance(value, (int, float)):
-        raise _Mismatch
-    if not integral:
-        return float(value)
-    if isinstance(value, float):
-        if math.isnan(value) or math.isinf(value) or value != math.floor(value):
-            raise _Mismatch
-        value = int(value)
-    if not -2 ** 31 <= value < 2 ** 31:
-        raise _Mismatch
-    return value
-
-
-def _plain(value):
-    if isinstance(value, _Pairs):
-        return {k: _plain(v) for k, v in value}
-    if isinstance(value, list):
-        return [_plain(v) for v in value]
-    return value
-
-
-def _to_declared(value, tree, flags: list):
-    """Value converted to the declared type tree; sets flags[0] on duplicate keys."""
-    import json
-    if value is None:
-        return None
-    kind = tree[0]
-    if kind == "string":
-        return value if isinstance(value, str) else json.dumps(_plain(value), separators=(",", ":"),
-                                                               ensure_ascii=False)
-    if kind in ("double", "int"):
-        return _number(value, kind == "int")
-    if kind == "boolean":
-        if value is True or value is False:
-            return value
-        if value in ("true", "false"):
-            return value == "true"
-        raise _Mismatch
-    if kind == "array":
-        if not isinstance(value, list) or isinstance(value, _Pairs):
-            raise _Mismatch
-        return [_to_declared(v, tree[1], flags) for v in value]
-    if not isinstance(value, _Pairs):
-        raise _Mismatch
-    return _object(value, tree[1], flags)
-
-
-def _object(pairs: "_Pairs", fields, flags: list):
-    lowered = {}
-    for k, v in pairs:
-        lk = k.lower()
-        if lk in lowered:
-            flags[0] = True
-        lowered.setdefault(lk, v)
-    out = {}
-    mismatch = False
-    for name, tree in fields:
-        try:
-            out[name] = _to_declared(lowered.get(name.lower()), tree, flags)
-        except _Mismatch:
-            mismatch = True
-            out[name] = None
-    if mismatch:
-        raise _Mismatch
-    return out
-
-
-def normalize_body(body, fields) -> tuple[str | None, str | None]:
-    """``(reason, normalised JSON)`` of one body against declared top-level fields.
-
-    The normalised document has exactly the declared names and JSON types,
-    so ``from_json`` with the declared schema reads it without loss.
-    """
-    import json
-    if body is None or not body.rstrip().endswith("}"):
-        return MALFORMED, None
-    try:
-        parsed = json.loads(body, object_pairs_hook=_Pairs)
-    except ValueError:
-        return MALFORMED, None
-    if not isinstance(parsed, _Pairs):
-        return MALFORMED, None
-    flags = [False]
-    try:
-        doc = _object(parsed, fields, flags)
-    except _Mismatch:
-        # Duplicates anywhere take precedence over mismatches.
-        return (DUPLICATE if flags[0] or _has_dup(parsed, fields) else MISMATCH), None
-    if flags[0]:
-        return DUPLICATE, None
-    return None, json.dumps(doc, ensure_ascii=False, allow_nan=True)
-
-
-def _has_dup(value, fields) -> bool:
-    # Looks for duplicate keys in the declared objects a mismatch cut short.
-    if not isinstance(value, _Pairs):
-        return False
-    keys = [k.lower() for k, _ in value]
-    if len(keys) != len(set(keys)):
-        return True
-    lookup = dict((k.lower(), v) for k, v in value)
-    for name, tree in fields:
-        v = lookup.get(name.lower())
-        t = tree
-        while t[0] == "array" and isinstance(v, list) and not isinstance(v, _Pairs):
-            if any(_has_dup(x, t[1][1]) for x in v if t[1][0] == "struct"):
-                return True
-            break
-        if t[0] == "struct" and _has_dup(v, t[1]):
-            return True
-    return False
+        value = f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
+    elif isinstance(dtype, (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType)):
+        # Java also reads a number with the suffix of its type.
+        value = f"if({text} RLIKE '[0-9.][dDfF]$', NULL, try_cast({text} AS double))"
+        if not isinstance(dtype, (T.DoubleType, T.FloatType)):
+            value = let(value, f"number{level}", f"if(number{level} = floor(number{level}), try_cast(number{level} AS {dtype.simpleString()}), NULL)")
+    else:
+        raise TypeError(f"unsupported declared type {dtype.simpleString()}")
+    name = f"value{level}"
+    return let(value, name, f"named_struct('value', {name}, 'flaw', if({name} IS NULL AND {text} IS NOT NULL, 1, 0))")
+
+
+def converted_object(members: str, dtype: T.StructType, level: int, flaw_if_none: str) -> str:
+    """SQL for (value, flaw) of an object, given as a map of its members' texts that is NULL if there is no object."""
+    members_, keys, parts, name, text = (f"{word}{level}" for word in ("members", "keys", "parts", "name", "text"))
+    # Fields of one type share one expression, which keeps the plan small however many fields are declared.
+    by_type: dict[str, list[T.StructField]] = {}
+    for field in dtype.fields:
+        by_type.setdefault(ddl(field.dataType), []).append(field)
+    place = {field.name: f"{parts}.t{i}[{j}].value" for i, fields in enumerate(by_type.values()) for j, field in enumerate(fields)}
+    member = let(f"get(map_values({members_}), int(array_position({keys}, {name})) - 1)", text, "{}")
+    each = ", ".join("'t{}', transform(array({}), {} -> {})".format(
+        i, ", ".join(quoted(field.name.lower()) for field in fields), name,
+        member.format(converted(text, fields[0].dataType, level + 1))) for i, fields in enumerate(by_type.values()))
+    flaws = ", ".join(f"array_max({parts}.t{i}.flaw)" for i in range(len(by_type)))
+    value = f"CAST(struct({', '.join(place[field.name] for field in dtype.fields)}) AS {ddl(dtype)})"
+    flaw = f"greatest(0, if(size({keys}) = size(array_distinct({keys})), 0, 2), {flaws})"
+    whole = let(f"named_struct({each})", parts, f"named_struct('value', {value}, 'flaw', {flaw})")
+    found = let(f"transform(map_keys({members_}), key -> lower(key))", keys, whole)
+    return let(members, members_, f"if({members_} IS NULL, named_struct('value', CAST(NULL AS {ddl(dtype)}), 'flaw', {flaw_if_none}), {found})")
+
+
+def quoted(text: str) -> str:
+    """The text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ddl(dtype: T.DataType) -> str:
+    """The type as SQL, with quoted field names."""
+    if isinstance(dtype, T.StructType):
+        return "struct<" + ", ".join(f"`{f.name}`: {ddl(f.dataType)}" for f in dtype.fields) + ">"
+    return f"array<{ddl(dtype.elementType)}>" if isinstance(dtype, T.ArrayType) else dtype.simpleString()
 
 
 def conform_frame(df: DataFrame, schemas: dict[str, T.StructType], body: str = "body",
                   entity: str = "entity", records: bool = True) -> DataFrame:
     """Add ``_reason`` and (with ``records``) one ``_rec_<entity>`` struct per declared entity.
 
-    Each row is checked against the schema of its own ``entity`` by a
-    vectorised (Arrow-batched) converter that applies the lenient rules and
-    emits a normalised document; ``from_json`` with the declared schema then
-    builds the typed record in the JVM.  Rows of entities without a schema
-    get NULLs.
+    Each row is converted once, by the schema of its own ``entity``.  Rows of
+    entities without a schema get NULLs.
     """
-    trees = {name: _type_tree(schema)[1] for name, schema in schemas.items()}
-
-    @F.pandas_udf("struct<reason:string,doc:string>")
-    def normalize(entities: pd.Series, bodies: pd.Series) -> pd.DataFrame:
-        reasons, docs = [], []
-        for e, b in zip(entities, bodies):
-            fields = trees.get(e)
-            r, d = normalize_body(b, fields) if fields is not None else (None, None)
-            reasons.append(r)
-            docs.append(d)
-        return pd.DataFrame({"reason": reasons, "doc": docs})
-
-    out = df.withColumn("_norm", normalize(F.col(entity), F.col(body)))
-    cols = [F.col("_norm.reason").alias("_reason")]
+    # A list of one object: what follows the object in the text makes the list unreadable or longer.
+    listed = f"from_json(concat('[', `{body}`, ']'), 'array<map<string,string>>')"
+    only = let(listed, "listed", f"if(size(listed) = 1 AND rtrim(`{body}`) LIKE '%}}', listed[0], NULL)")
+    names = sorted(schemas)
+    found = [F.when(F.col(entity) == name, F.expr(converted_object(only, schemas[name], 0, "3"))).alias(f"e{i}")
+             for i, name in enumerate(names)]
+    # Filters on what a generator returns stay above it, so no body is converted a second time for them.
+    out = df.select("*", F.explode(F.array(F.struct(F.lit(0).alias("none"), *found))).alias("_found"))
+    flaw = F.coalesce(F.lit(None).cast("int"), *[F.col(f"_found.e{i}.flaw") for i in range(len(names))])
+    reason = F.element_at(F.create_map(*[F.lit(part) for item in REASONS.items() for part in item]), flaw)
+    cols = [reason.alias("_reason")]
     if records:
-        for name, schema in sorted(schemas.items()):
-            rec = F.from_json(F.col("_norm.doc"), schema)
-            cols.append(F.when((F.col(entity) == name) & F.col("_norm.reason").isNull(), rec).alias(f"_rec_{name}"))
-    return out.select("*", *cols).drop("_norm")
+        cols += [F.when(flaw == 0, F.col(f"_found.e{i}.value")).alias(f"_rec_{name}") for i, name in enumerate(names)]
+    return out.select("*", *cols).drop("_found")
 
 
 def schema_from_columns(rows: list[tuple[int, str, str]]) -> T.StructType:

@@ -159,10 +159,13 @@ def subsidiary_consolidated_billing(api_replies: DataFrame, schemas: dict[str, T
 
 
 def json_fields(body: str | None) -> dict[str, int]:
-    """Lower-case path and mask of JSON kinds (see ``JSON_KINDS``) of every key of a JSON object; {} for other text."""
+    """Lower-case path and mask of JSON kinds (see ``JSON_KINDS``) of every key of a JSON object.
+
+    Other text, and an object nested deeper than Python can follow, has none.
+    """
     try:
         parsed = json.loads(body or "", object_pairs_hook=tuple)
-    except ValueError:
+    except (ValueError, RecursionError):
         return {}
     found: dict[str, int] = {}
     left = [("", parsed)] if isinstance(parsed, tuple) else []

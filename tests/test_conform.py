@@ -8,10 +8,10 @@ import pytest
 from helpers import duck
 import reference_rules as rr
 from test_replies import as_set, distinct_replies, load
-from driftway.functions.jsonconform import conform_frame, conform_record
+from driftway.functions.jsonconform import conform_frame, schema_from_columns
 from driftway.operators import conform as ops
+from driftway.operators.records import json_fields
 from driftway.plans import conform as jobs
-from pyspark.sql import functions as F
 
 FOLDERS = ["small_dir", "odd_dir"]
 
@@ -186,27 +186,35 @@ def test_multi_entity_extract(spark, request, folder):
 
 
 def test_conform_rules_on_made_up_bodies(spark):
-    # Made-up bodies covering each rule: case-insensitive keys, quoted numbers,
-    # dropped unknown keys, objects as text, duplicates and mismatches.
-    fields = [("id", "string"), ("total", "double"), ("n", "int"), ("flag", "boolean"),
+    # Made-up bodies covering each rule: case-insensitive keys, quoted numbers, dropped unknown keys,
+    # objects as text, duplicates at every level, mismatches, and text that is no single object.
+    fields = [("id", "string"), ("total", "double"), ("n", "int"), ("flag", "boolean"), ("o:e", "array<struct<detail:string,code:int>>"),
               ("ref", "struct<links:array<string>,id:string,refName:string>")]
-    from driftway.functions.jsonconform import schema_from_columns
     schema = schema_from_columns([(i, n, t) for i, (n, t) in enumerate(fields)])
-    bodies = ['{"ID": 7, "Total": "1.5", "N": 3, "flag": false, "ref": {"links": [{"a": 1}], "ID": "x"}, "extra": 1}',
-              '{"id": "a", "total": [1]}', '{"id": "a", "iD": "b"}', '{"id": "a"', 'plain text',
-              '{"ref": {"id": "1", "Id": "2"}}', '{"n": "4.0"}', '{"flag": 1}', '{"ref": 5}', '{}']
+    bodies = ['{"ID": 7, "Total": "1.5", "N": 3, "flag": false, "ref": {"links": [{"rel": "b", "a": 1}], "ID": "x"}, "extra": 1}',
+              '{"id": "a", "total": [1]}', '{"id": "a", "iD": "b"}', '{"id": "a", "id": "b"}', '{"id": "a"', 'plain text', '{"id": "a"}{"id": "b"}',
+              '{"id": "a"},{"id": "b"}', '{"id": "a"} x}', '[]', '5', 'null', '', None, '{"ref": {"id": "1", "Id": "2"}}', '{"n": "4.0"}',
+              '{"n": 4.5}', '{"n": 3000000000}', '{"flag": 1}', '{"flag": "true"}', '{"ref": 5}', '{}', '{"id": {"b": 1.5, "a": [true, null]}}',
+              '{"total": "1.5d"}', '{"total": true}', '{"id": true}', '{"id": null}', '{"O:E": [{"DETAIL": "x", "code": "5"}, null, {"detail": 3}]}',
+              '{"o:e": [{"code": "z"}]}', '{"o:e": {"code": 1}}', '{"o:e": [{"a": 1, "A": 2}]}', '{"total": [], "o:e": [{"a": 1, "A": 2}]}',
+              ' {"id": "é\\u00e9\\n"} ']
     df = spark.createDataFrame([(i, "thing", b) for i, b in enumerate(bodies)], "n int, entity string, body string")
-    rec, why = conform_record(F.col("body"), schema)
-    got = [(r.why, r.rec.asDict(recursive=True) if r.rec else None)
-           for r in df.orderBy("n").select(rec.alias("rec"), why.alias("why")).collect()]
-    staged = [(r._reason, r._rec_thing.asDict(recursive=True) if r._rec_thing else None)
-              for r in conform_frame(df, {"thing": schema}).orderBy("n").collect()]
-    assert staged == got
-    want = []
-    for b in bodies:
-        record, reason = rr.conform(b, fields)
-        want.append((reason, record))
-    assert got == want
+    found = conform_frame(df, {"thing": schema}).orderBy("n").collect()
+    got = [(r._rec_thing.asDict(recursive=True) if r._rec_thing else None, r._reason) for r in found]
+    assert got == [rr.conform(body, fields) for body in bodies]
+
+
+def test_body_of_any_depth_converts_or_is_rejected(spark, small_dir):
+    schemas = ops.declared_schemas(spark.read.parquet(f"{small_dir}/entity_schemas.parquet"))
+    # A made-up reply that nests 100,000 lists.
+    deep = '{"id": "1", "memo": ' + "[" * 100_000 + "]" * 100_000 + "}"
+    df = spark.createDataFrame([(1, "invoice", deep), (2, "invoice", '{"id": "2", "memo": [[[]]]}'), (3, "unknown", deep)],
+                               "n int, entity string, body string")
+    found = conform_frame(df, schemas)
+    assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.n: (r._reason, r._rec_invoice.id if r._rec_invoice else None) for r in found.collect()} == {
+        1: ("malformed_json", None), 2: (None, "2"), 3: (None, None)}
+    assert json_fields(deep) == {}
 
 
 def test_field_profile(spark, small_dir):

@@ -72,7 +72,20 @@ def test_sync_creates_loads_and_reruns_to_nothing(spark):
     third = {r.table_dir: (r.status, r.added_columns, r.rows) for r in
              sync_tables(spark, lake, f"{base}/landing", f"{base}/_cp", as_of="2024-04-01 00:00:00").collect()}
     assert third["orders"] == ("altered", "extra", 1)
-    assert ingest.LandingTable(spark, f"{base}/landing/ORDERS").read().count() == 4
+    table = ingest.LandingTable(spark, f"{base}/landing/ORDERS")
+    # Rows are counted while they are written; a batch that is landed again counts once.
+    assert table.read().count() == table.meta()["rows"] == 4 and table.meta()["files"] == 3
+    meta = table.meta()
+    table.count_landed(meta, meta["last_batch"]["key"], 1, 1)
+    assert (meta["rows"], meta["files"]) == (4, 3)
+
+
+def test_sync_runs_many_tables_at_once(spark):
+    lake, base = local(new_work_dir(spark, "sync-many")), local(new_work_dir(spark, "sync-many-landing"))
+    for i in range(9):
+        write(f"{lake}/t{i}", "LOAD1.parquet", pa.table({"id": list(range(i + 1))}), dt.datetime(2024, 3, 1 + 3 * i))
+    found = sync_tables(spark, lake, f"{base}/landing", f"{base}/_cp", as_of="2024-04-01 00:00:00", at_once=5)
+    assert [(r.table_dir, r.status, r.files, r.rows) for r in found.collect()] == [(f"t{i}", "created", 1, i + 1) for i in range(9)]
 
 
 def test_sync_failure_is_isolated(spark):

@@ -11,10 +11,11 @@ converts successful replies to their entity's declared schema and writes
     <out>/failed/batch=/entity=/year=/month=/day=/    failed fetches (no 200 status)
 
 with keys from the delivery time.  Replies of an entity without a declared
-schema are kept among the errors.  Every folder of a batch is written with
-overwrite, so a batch that was stopped half-way and is run again replaces what
-it left, and the delivered ids are kept per batch id: a restart from the
-checkpoint neither loses nor repeats replies.
+schema are kept among the errors.  Delivered ids are kept in the stream's state
+store, keyed by id, so a batch looks up its own ids only, however many came before.
+Every folder of a batch is written with overwrite, and a batch that was stopped
+half-way is run again from the state before it: a restart from the checkpoint
+neither loses nor repeats replies.  A new checkpoint needs a new output folder.
 """
 
 from __future__ import annotations
@@ -26,12 +27,12 @@ from pyspark.sql import types as T
 from driftway.functions.jsonconform import conform_frame
 from driftway.functions.timecols import zero_padded_keys
 from driftway.operators.conform import NO_SCHEMA
-from driftway.streaming.ingest import exists, write_text
+from driftway.streaming.ingest import exists
 
 KEYS = ["year", "month", "day"]
 
 
-def _replace(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
+def replace_batch(df: DataFrame, path: str, batch_id: int, keys: list[str]) -> None:
     # Rebalance on the folder keys: about one file per folder; AQE splits an oversized day.
     df.hint("rebalance", *keys).write.mode("overwrite").partitionBy(*keys).parquet(f"{path}/batch={batch_id:09d}")
 
@@ -41,17 +42,7 @@ def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T
                          max_bytes_per_trigger: int = 64 * 1024 * 1024, available_now: bool = True) -> None:
     """Run the delivery stream over ``source_dir`` until caught up (or every 60 s when not ``available_now``)."""
     def land(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{out}/_batches/b{batch_id:09d}"
-        if exists(spark, marker):
-            return
-        fresh = batch.dropDuplicates(["reply_id"])
-        seen_path = f"{out}/_seen"
-        if exists(spark, seen_path):
-            seen = (spark.read.schema("reply_id bigint").option("recursiveFileLookup", "true").parquet(seen_path)
-                    .filter(~F.col("_metadata.file_path").contains(f"/b{batch_id:09d}/")))
-            fresh = fresh.join(seen, "reply_id", "left_anti")
-        fresh = fresh.persist()
-        fresh.select("reply_id").write.mode("overwrite").parquet(f"{seen_path}/b{batch_id:09d}")
+        fresh = batch.persist()
         keyed = fresh.select("*", *zero_padded_keys("delivered_at"))
         ok = keyed.filter(F.col("status_code") == 200)
         converted = conform_frame(ok, schemas).persist()
@@ -61,20 +52,19 @@ def json_delivery_stream(spark: SparkSession, source_dir: str, replies_schema: T
                 F.col("reply_id").alias("_reply_id"), F.col("account").alias("_account"),
                 F.col("delivered_at").alias("_delivered_at"),
                 *[F.col(f"_rec_{entity}").getField(f.name).alias(f.name) for f in schema.fields], *KEYS)
-            _replace(good, f"{out}/{entity}", batch_id, KEYS)
+            replace_batch(good, f"{out}/{entity}", batch_id, KEYS)
         declared = F.coalesce(F.col("entity").isin(sorted(schemas)), F.lit(False))
         reason = F.when(declared, F.col("_reason")).otherwise(NO_SCHEMA)
-        _replace(converted.filter(reason.isNotNull())
-                 .select("reply_id", "account", "entity", "url", "delivered_at", reason.alias("reason"), "body", *KEYS),
-                 f"{out}/errors", batch_id, ["entity", *KEYS])
+        rejected = converted.filter(reason.isNotNull()).select(
+            "reply_id", "account", "entity", "url", "delivered_at", reason.alias("reason"), "body", *KEYS)
+        replace_batch(rejected, f"{out}/errors", batch_id, ["entity", *KEYS])
         failed = keyed.filter(F.col("status_code").isNull() | (F.col("status_code") != 200))
-        _replace(failed, f"{out}/failed", batch_id, ["entity", *KEYS])
-        write_text(spark, marker, "done")
+        replace_batch(failed, f"{out}/failed", batch_id, ["entity", *KEYS])
         converted.unpersist()
         fresh.unpersist()
 
     stream = (spark.readStream.schema(replies_schema).option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-              .option("maxFileAge", "36500d").parquet(source_dir))
+              .option("maxFileAge", "36500d").parquet(source_dir).dropDuplicates(["reply_id"]))
     writer = stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")
     query = writer.start()

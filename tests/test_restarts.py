@@ -61,18 +61,26 @@ def test_stopped_delivery_batch_is_replaced(spark, monkeypatch):
                                           "delivered_at timestamp_ntz, status_code int, body string")
     replies.coalesce(1).write.parquet(source)
     schemas = {"customer": T.StructType([T.StructField("id", T.StringType())])}
-    original = delivery.write_text
+    original = delivery.replace_batch
 
-    def stop(*args):
-        raise Stopped
+    def stop(rows, path, *args):
+        if path.endswith("/failed"):
+            raise Stopped
+        original(rows, path, *args)
 
-    monkeypatch.setattr(delivery, "write_text", stop)
+    monkeypatch.setattr(delivery, "replace_batch", stop)
     with pytest.raises(Exception):
         delivery.json_delivery_stream(spark, source, replies.schema, schemas, out, progress)
-    monkeypatch.setattr(delivery, "write_text", original)
+    monkeypatch.setattr(delivery, "replace_batch", original)
     delivery.json_delivery_stream(spark, source, replies.schema, schemas, out, progress)
     found = {r.entity: (r.records, r.rejected, r.errors) for r in delivery.delivery_summary(spark, out, schemas).collect()}
     assert found == {"customer": (1, 1, 1), "new": (0, 1, 0)}
+    # Replies delivered again after a restart, one of them under a new body, land no second time.
+    later = [(1, "A", "customer", "u/1", at, 200, '{"id": "changed"}'), (3, "A", "customer", "u/3", at, 500, "x"), (5, "A", "customer", "u/5", at, 200, "{}")]
+    spark.createDataFrame(later, replies.schema).coalesce(1).write.mode("append").parquet(source)
+    delivery.json_delivery_stream(spark, source, replies.schema, schemas, out, progress)
+    found = {r.entity: (r.records, r.rejected, r.errors) for r in delivery.delivery_summary(spark, out, schemas).collect()}
+    assert found == {"customer": (2, 1, 1), "new": (0, 1, 0)}
 
 
 def test_failed_swap_keeps_the_target(spark):

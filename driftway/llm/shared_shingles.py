@@ -6,15 +6,14 @@ another place, so that documents with the longest common prefix lie side by side
 A region whose beginning nobody shares ends there; the more documents share one, the deeper the
 prefix that makes two of them neighbours.  So work grows with the documents of a region, not their pairs.
 
-Rounds look ever further along the orders, but only between documents that are not linked yet, until a
-round links nothing.  Every link is confirmed on the two full sets.
+A first round links nearest neighbours.  The second looks further along the orders, but only between documents
+that are not linked yet.  Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,8 @@ FACTORS = (np.random.default_rng(7).integers(0, 2**31, PLACES, dtype=np.uint32)
 BLOCK = 1 << 12
 #: How much less than the texts their signatures may agree: more than four standard deviations.
 SLACK = 0.15
-#: The first round looks at the next document of each order, every later one this many times as far.
-FURTHER = 16
+#: How far each round looks along every order.
+WINDOWS = (2, 16)
 SKETCH = pa.struct([("n_shingles", pa.int64()), ("node", pa.int64()), ("signature", pa.binary())])
 
 
@@ -123,22 +122,18 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, least_perc
 
 def linked_sets(sets: DataFrame, texts_of, shingle_words: int, least_percent: int) -> DataFrame:
     """(node, root) of all sets that link to another one; ``texts_of`` fetches a text for each node it is given."""
-    roots, texts = None, None
-    for step in count():
-        window = FURTHER**step
-        placed = sets.withColumn("root", F.col("node")) if roots is None else (
-            sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    roots, texts = sets.select("node", F.col("node").alias("root")).limit(0), None
+    for window in WINDOWS:
+        placed = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         places = crowded_places(placed).checkpoint()
         if texts is None:
             sets = sets.join(places, "node", "left_semi").checkpoint()
             texts = texts_of(sets)
         pairs = neighbours(placed, places, window, least_percent / 100 - SLACK)
         links = confirmed(pairs, texts, shingle_words, least_percent).checkpoint()
-        if links.isEmpty():
-            if step:
-                return links.toDF("node", "root") if roots is None else roots
-        else:
-            roots = connected_components(links if roots is None else links.union(roots)).checkpoint()
+        if not links.isEmpty():
+            roots = connected_components(links.union(roots)).checkpoint()
+    return roots
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -3,8 +3,9 @@
 For each (account, entity) the ids are listed page by page, all records are
 fetched together under each account's rate limit with retry rounds, and the
 replies are converted to each entity's declared schema and landed in its own
-day-partitioned table; failures after the last round go to a dead-letter
-table.  Everything after the listing is one set of Spark jobs over all
+day-partitioned table; replies that do not convert, or whose entity has no
+schema, go to an errors table with the reason, and failures after the last
+round to a dead-letter table.  Everything after the listing is one set of Spark jobs over all
 entities and accounts at once.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from driftway.functions.jsonconform import conform_frame
+from driftway.operators.conform import NO_SCHEMA
 from driftway.operators.landing import partitioned_sink
 from driftway.sources.rest import fetch_with_retries, final_outcomes, rest_list_ids
 
@@ -46,11 +48,15 @@ def extract_entities(spark: SparkSession, targets: list[tuple[str, str]], list_p
                 .select("account", "url", "delivered_at",
                         *[F.col(f"_rec_{entity}").getField(f.name).alias(f"rec_{f.name}") for f in schema.fields]))
         partitioned_sink(good, out_root, entity, "delivered_at", "day")
+    declared = F.col("entity").isin(sorted(schemas))
+    judged = converted.withColumn("reason", F.when(declared, F.col("_reason")).otherwise(NO_SCHEMA))
+    (judged.filter(F.col("reason").isNotNull()).select("account", "entity", "url", "delivered_at", "reason", "body")
+     .write.mode("append").partitionBy("entity").parquet(f"{out_root}/errors"))
     outcomes = final_outcomes(replies)
     outcomes.filter(F.col("outcome") == "dead").write.mode("append").parquet(f"{out_root}/dead_letters")
-    landed = converted.filter(F.col("_reason").isNull()).groupBy("account", "entity").agg(
+    landed = judged.filter(F.col("reason").isNull()).groupBy("account", "entity").agg(
         F.count(F.lit(1)).alias("landed"))
-    rejected = converted.filter(F.col("_reason").isNotNull()).groupBy("account", "entity").agg(
+    rejected = judged.filter(F.col("reason").isNotNull()).groupBy("account", "entity").agg(
         F.count(F.lit(1)).alias("rejected"))
     per = outcomes.groupBy("account", "entity").agg(
         F.count(F.lit(1)).alias("listed"), F.count(F.when(F.col("outcome") == "dead", 1)).alias("dead"))

@@ -15,7 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Made-up accounts, entities and records.
 RECORDS = {("A1", "invoice"): [str(i) for i in range(30)], ("A1", "customer"): ["c1", "c2"],
-           ("B2", "invoice"): ["9", "10"]}
+           ("B2", "invoice"): ["9", "10"], ("B2", "vendor"): ["v1", "v2"]}
 
 
 def list_page(account, entity, offset, limit):
@@ -52,10 +52,15 @@ def test_extract_entities(spark):
     got = extract_entities(spark, sorted(RECORDS), list_page, fetch, schemas, out,
                            lambda a: f"https://{a.lower()}.example/record/v1", clock=clock, sleep=clock.sleep)
     rows = {(r.account, r.entity): (r.listed, r.landed, r.rejected, r.dead) for r in got.collect()}
-    assert rows == {("A1", "invoice"): (30, 29, 0, 1), ("A1", "customer"): (2, 1, 1, 0), ("B2", "invoice"): (2, 2, 0, 0)}
+    assert rows == {("A1", "invoice"): (30, 29, 0, 1), ("A1", "customer"): (2, 1, 1, 0), ("B2", "invoice"): (2, 2, 0, 0),
+                    ("B2", "vendor"): (2, 0, 2, 0)}
     landed = spark.read.parquet(f"{out}/output/invoice")
     assert landed.count() == 31 and set(landed.columns) >= {"rec_id", "rec_total", "year", "month", "day"}
     assert spark.read.parquet(f"{out}/dead_letters").count() == 1
+    errors = spark.read.parquet(f"{out}/errors").collect()
+    assert sorted((r.account, r.entity, r.url.rsplit("/", 1)[-1], r.reason) for r in errors) == [
+        ("A1", "customer", "c2", "type_mismatch"), ("B2", "vendor", "v1", "no declared schema"),
+        ("B2", "vendor", "v2", "no declared schema")]
 
 
 def test_all_mode_compaction_and_reload(spark):

@@ -127,7 +127,8 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, bool]]]:
 def personal_spans(text: str | None) -> list[dict]:
     """Every identifier in order of start, then kind; ``plain`` tells those found without normalising.
 
-    A disguised identifier that overlaps a plain one adds nothing and is left out.
+    A disguised identifier within a plain one adds nothing and is left out; one that goes further, as where
+    only the end of an address is spelled out, stands beside the plain one.
     """
     if not text:
         return []
@@ -148,7 +149,7 @@ def personal_spans(text: str | None) -> list[dict]:
         for kind, start, end in identifiers(normal):
             last = bisect_right(starts, end - 1) - 1
             first, after = source(start), source(end - 1) + 1 if pieces[last][2] else pieces[last + 1][1]
-            if reach[bisect_right(taken, (after - 1, len(text)))] <= first:
+            if reach[bisect_right(taken, (first, len(text)))] < after:
                 spans.append((first, KINDS.index(kind), after, False))
     return [{"kind": KINDS[kind], "start": start, "end": end, "plain": plain} for start, kind, end, plain in sorted(spans)]
 

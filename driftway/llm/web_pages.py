@@ -25,7 +25,8 @@ from driftway.llm.urls import host_of
 
 #: A comment, a declaration, or a tag with its attributes; "<" before anything else is text.
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>?", re.DOTALL)
-ATTRIBUTE = re.compile(r"(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: An attribute with its value, in quotes or bare.
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 WHITE_SPACE = re.compile(r"\s+")
 
 #: Elements whose content is not markup; it ends only at their own end tag.
@@ -74,15 +75,18 @@ class Element:
 
 
 def is_noise(tag: str, attributes: str) -> tuple[bool, bool]:
-    """Whether the element is noise, and whether only its class or id says so."""
+    """Whether the element is noise, and whether only its class or id says so.
+
+    The id of a heading or paragraph is an anchor for its topic and says nothing.
+    """
     if tag in NOISE_TAGS:
         return True, False
     named = False
     for name, *values in ATTRIBUTE.findall(attributes) if attributes and tag not in MAIN else ():
-        value = "".join(values)
-        if name.lower() != "role":
+        name, value = name.lower(), "".join(values)
+        if name == "class" or name == "id" and tag not in PROSE:
             named = named or bool(NOISE_WORDS.search(value))
-        elif value.lower() in NOISE_ROLES:
+        elif name == "role" and value.lower() in NOISE_ROLES:
             return True, False
     return named, named
 

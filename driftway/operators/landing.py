@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from driftway.functions.text import landing_text, utf8_prefix
 from driftway.functions.timecols import ntz, zero_padded_keys
 from driftway.sources.lake import read_lake_table
+from driftway.sources.tables import forget_external_table
 
 log = logging.getLogger(__name__)
 
@@ -167,7 +168,7 @@ def register_partitioned_tables(spark: SparkSession, root: str, entities: list[s
     for entity in entities:
         name = f"{prefix}{entity}"
         location = f"{root.rstrip('/')}/output/{entity}"
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        forget_external_table(spark, name)
         spark.sql(f"CREATE TABLE `{name}` ({cols}, year STRING, month STRING, day STRING) USING parquet "
                   f"PARTITIONED BY (year, month, day) LOCATION '{location}'")
         spark.catalog.recoverPartitions(name)
@@ -186,13 +187,14 @@ def register_partitioned_tables(spark: SparkSession, root: str, entities: list[s
 def hidden_beside(folder: str, purpose: str) -> str:
     """A new name next to ``folder`` that Spark passes over when it reads the parent folder."""
     parent, name = folder.rstrip("/").rsplit("/", 1)
-    return f"{parent}/_{name}.{purpose}-{uuid.uuid4().hex[:8]}"
+    return f"{parent}/.{name}.{purpose}-{uuid.uuid4().hex[:8]}"
 
 
-def swap_folder(spark: SparkSession, staged: str, target: str) -> None:
-    """Replace ``target`` by ``staged`` with Hadoop renames (old contents moved aside, then removed).
+def swap_folder(spark: SparkSession, staged: str, target: str) -> str | None:
+    """Put ``staged`` in the place of ``target`` with Hadoop renames; return where the old contents are kept.
 
-    Object stores do not rename atomically; a single writer is assumed.
+    They stay next to the target under a hidden name that readers pass over, for the caller to restore or
+    to remove.  Object stores do not rename atomically; a single writer is assumed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -209,8 +211,10 @@ def swap_folder(spark: SparkSession, staged: str, target: str) -> None:
         if had_target:
             fs.rename(aside, tpath)
         raise
-    if had_target:
-        fs.delete(aside, True)
+    if not had_target:
+        return None
+    log.info("old contents of %s kept in %s", target, aside)
+    return str(aside)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -297,48 +301,49 @@ def lake_table_scan(spark: SparkSession, table_path: str, with_file_path: bool =
     return read_lake_table(spark, table_path, with_file_path)
 
 
-def snapshot_in_slices(source: DataFrame, split_col: str, slices: int,
-                       commit_ts: str | dt.datetime) -> DataFrame:
-    """A full load read in ``slices`` key ranges, each row exactly once, stamped with a commit time.
+def slice_bounds(source: DataFrame, split_col: str, slices: int) -> list:
+    """Ascending keys that cut ``source`` into up to ``slices`` ranges of near equal row counts.
 
-    Bounds come from one min/max aggregate; like a partitioned JDBC read, the
-    first slice also takes NULL and lower keys and the last takes higher ones,
-    so no row is lost whatever the bounds.  No ``Op`` column is added.
+    They come from a quantile sketch over the key column, the only column read, so a crowded key range
+    gets more cuts.  Rows with one and the same key are never cut apart.  Without keys there are no bounds.
     """
-    bounds = source.agg(F.min(split_col).alias("lo"), F.max(split_col).alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    c = F.col(split_col)
-    preds: list[Column]
-    if lo is None:
-        preds = [F.lit(True)]
-    else:
-        stride = max(1, (hi - lo) // slices + 1)
-        cuts = [lo + stride * i for i in range(1, slices)]
-        preds = []
-        for i in range(slices):
-            lower = cuts[i - 1] if i > 0 else None
-            upper = cuts[i] if i < slices - 1 else None
-            p = F.lit(True)
-            if lower is not None:
-                p = p & (c >= lower)
-            if upper is not None:
-                p = (p & (c < upper)) if lower is not None else ((c < upper) | c.isNull())
-            preds.append(p)
-    parts = [source.filter(p) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(ntz(commit_ts).alias("_commit_ts"), *[F.col(x) for x in source.columns])
+    shares = [i / slices for i in range(1, slices)]
+    if not shares:
+        return []
+    found = source.agg(F.percentile_approx(split_col, shares, 100_000)).first()[0]
+    return sorted(set(found or []))
+
 
+def slice_predicates(split_col: str, bounds: list) -> list[str]:
+    """One SQL condition per key range; together they hold for every row exactly once, NULL keys in the first."""
+    edges = [None, *bounds, None]
+    return [" AND ".join([f"{split_col} > {low}"] * (low is not None) + [f"{split_col} <= {high}"] * (high is not None))
+            + (f" OR {split_col} IS NULL" if low is None and high is not None else "") or "1 = 1"
+            for low, high in zip(edges, edges[1:])]
 
-def jdbc_snapshot(spark: SparkSession, url: str, table: str, split_col: str, lower: int, upper: int,
-                  slices: int = 8, commit_ts: str | dt.datetime | None = None,
-                  properties: dict | None = None) -> DataFrame:
-    """A full load of a database table read in parallel key slices over JDBC, stamped with a commit time."""
-    df = spark.read.jdbc(url, table, column=split_col, lowerBound=lower, upperBound=upper,
-                         numPartitions=slices, properties=properties or {})
+
+def snapshot_in_slices(source: DataFrame, split_col: str, slices: int,
+                       commit_ts: str | dt.datetime) -> DataFrame:
+    """A full load in ``slices`` partitions of near equal size by numeric key, stamped with a commit time.
+
+    The source is scanned once for all slices, after one pass over its keys alone.  Every row comes
+    exactly once, those without a key in the first slice.  No ``Op`` column is added.
+    """
+    bounds = slice_bounds(source, split_col, slices)
+    key = F.col(split_col)
+    number = sum((F.coalesce(key > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
+    return (source.repartitionById(len(bounds) + 1, number)
+            .select(ntz(commit_ts).alias("_commit_ts"), *[F.col(x) for x in source.columns]))
+
+
+def jdbc_snapshot(spark: SparkSession, url: str, table: str, split_col: str, slices: int = 8,
+                  commit_ts: str | dt.datetime | None = None, properties: dict | None = None) -> DataFrame:
+    """A full load of a database table over JDBC, one query per key range of near equal size, stamped with a commit time."""
+    properties = properties or {}
+    bounds = slice_bounds(spark.read.jdbc(url, table, properties=properties), split_col, slices)
+    rows = spark.read.jdbc(url, table, predicates=slice_predicates(split_col, bounds), properties=properties)
     stamp = ntz(commit_ts) if commit_ts is not None else F.localtimestamp()
-    return df.select(stamp.alias("_commit_ts"), "*")
+    return rows.select(stamp.alias("_commit_ts"), "*")
 
 
 def warehouse_scan(spark: SparkSession, table: str, predicate: Column | None = None,

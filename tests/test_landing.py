@@ -113,3 +113,34 @@ def test_snapshot_slices_take_every_row_once(spark):
         got = sorted((r.stock_id is None, r.stock_id or 0) for r in
                      ops.snapshot_in_slices(df, "stock_id", slices, "2024-03-01 00:00:00").collect())
         assert got == sorted((v is None, v or 0) for v in [None, 1, 2, 3, 50, 51, 1000])
+
+
+def test_snapshot_slices_weigh_the_same(spark):
+    # Nine of ten keys lie in one thousandth of the key range.
+    keys = spark.range(20_000).select(F.when(F.col("id") % 10 > 0, F.col("id")).otherwise(F.col("id") * 1000).alias("k"))
+    bounds = ops.slice_bounds(keys, "k", 8)
+    slices = [keys.filter(condition).count() for condition in ops.slice_predicates("k", bounds)]
+    assert len(slices) == 8 and sum(slices) == 20_000 and max(slices) <= 1.1 * min(slices)
+    snapshot = ops.snapshot_in_slices(keys, "k", 8, "2024-03-01 00:00:00")
+    parts = snapshot.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r["count"] for r in parts) == sorted(slices)
+    with_null = keys.limit(3).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    assert sum(with_null.filter(c).count() for c in ops.slice_predicates("k", [1, 5])) == 4
+    assert ops.slice_predicates("k", []) == ["1 = 1"] and ops.slice_bounds(keys.limit(0), "k", 8) == []
+
+
+def test_swap_keeps_the_old_contents(spark):
+    root = new_work_dir(spark, "swap")
+    spark.range(3).write.parquet(f"{root}/t")
+    spark.range(5).write.parquet(f"{root}/staged")
+    kept = ops.swap_folder(spark, f"{root}/staged", f"{root}/t")
+    assert spark.read.parquet(f"{root}/t").count() == 5 and spark.read.parquet(kept).count() == 3
+    assert spark.read.option("recursiveFileLookup", "true").parquet(root).count() == 5
+
+
+def test_tables_that_own_their_files_are_not_dropped(spark):
+    spark.sql("CREATE TABLE IF NOT EXISTS landed_own (x INT) USING parquet")
+    with pytest.raises(ValueError, match="owns its files"):
+        ops.register_partitioned_tables(spark, new_work_dir(spark, "own"), ["own"], T.StructType([T.StructField("x", T.IntegerType())]))
+    assert spark.catalog.tableExists("landed_own")
+    spark.sql("DROP TABLE landed_own")

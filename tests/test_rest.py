@@ -101,3 +101,38 @@ def test_list_ids_pages_and_dedupes(spark):
         rest_list_ids(spark, "invoice", refused).collect()
     with pytest.raises(ListingFailed):
         rest_list_ids(spark, "invoice", lambda e, o, n: {"title": "Unauthorized"})
+
+
+def test_changed_records_ask_only_for_the_days_of_the_window(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    import pytest
+
+    from driftway.sources.record_list import changed_records
+    # Recorded pages answer for the API; which days were asked for is noted in files.
+    pages = [r for r in spark.read.parquet(f"{small_dir}/list_pages.parquet").filter("total_results > 0").collect()]
+    entity = max({r.entity for r in pages}, key=lambda e: sum(r.entity == e for r in pages))
+    ids = collections.defaultdict(list)
+    for r in pages:
+        if r.entity == entity:
+            ids[r.run_date] += [i for i in r.ids if i not in ids[r.run_date]]
+    ids, noted = dict(ids), str(tmp_path)
+
+    def list_page(name, day, offset, limit):
+        assert name == entity
+        open(os.path.join(noted, day.isoformat()), "w").close()
+        own = ids.get(day, [])
+        return {"totalResults": len(own), "items": [{"id": i} for i in own[offset:offset + limit]]}
+
+    first = min(ids)
+    days = [first + dt.timedelta(days=i) for i in range(3)]
+    window = changed_records(spark, entity, list_page, days[0], days[-1], page_size=7, pages_per_task=2)
+    later = changed_records(spark, entity, list_page, days[-1], days[-1])
+    expected = sorted((d, i) for d in days for i in ids.get(d, []))
+    assert sorted(map(tuple, window.collect())) == expected
+    assert sorted(os.listdir(noted)) == [d.isoformat() for d in days]
+    assert window.rdd.getNumPartitions() == sum(-(-len(ids.get(d, [])) // 14) for d in days)
+    assert window.union(later).count() == len(expected) + len(ids.get(days[-1], []))
+    assert changed_records(spark, entity, list_page, dt.date(1999, 1, 1), dt.date(1999, 1, 1)).count() == 0
+    with pytest.raises(Exception, match="totalResults or items"):
+        changed_records(spark, entity, lambda *_: {"title": "Too Many Requests"}, first, first).collect()

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftway.llm.texts import per_value
+from driftway.llm.texts import beside, per_value
 
 #: Letters and digits of ASCII, in lower case, and the bytes of all other characters make words.
 WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 32 for b in range(256))
@@ -127,16 +127,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, text_column:
         return documents.withColumn("contamination", search_part(0)(text_column))
     found = None
     for part in range(n_parts):
-        hits = (documents.select(F.sha2(text_column, 256).alias("_key"), search_part(part)(text_column).alias("one"))
-                .filter(F.size("one.hits") > 0).dropDuplicates(["_key"]).checkpoint())
+        hits = (documents.select(F.sha2(text_column, 256).alias("key"), search_part(part)(text_column).alias("one"))
+                .filter(F.size("one.hits") > 0).dropDuplicates(["key"]).checkpoint())
         found = hits if found is None else found.union(hits)
-    merged = found.groupBy("_key").agg(F.flatten(F.collect_list("one.hits")).alias("_hits"),
-                                       F.array_sort(F.array_distinct(F.flatten(F.collect_list("one.items")))).alias("_items"))
+    merged = found.groupBy("key").agg(F.flatten(F.collect_list("one.hits")).alias("hits"),
+                                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("one.items")))).alias("items"))
     count = per_value(lambda text: len(words_of(text)), pa.int64())
-    joined = documents.withColumn("_key", F.sha2(text_column, 256)).join(merged, "_key", "left")
-    return joined.withColumn("contamination", F.struct(
-        count(text_column).alias("n_words"), joined_ranges(F.coalesce("_hits", F.array())).alias("hits"),
-        F.coalesce("_items", F.array().cast("array<string>")).alias("items"))).drop("_key", "_hits", "_items")
+    rows = documents.select(F.struct("*").alias("row"), F.col(text_column).alias("text"), F.sha2(text_column, 256).alias("key"))
+    return beside(rows.join(merged, "key", "left").withColumn("contamination", F.struct(
+        count("text").alias("n_words"), joined_ranges(F.coalesce("hits", F.array())).alias("hits"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))), "row", "contamination")
 
 
 def joined_ranges(ranges: Column) -> Column:

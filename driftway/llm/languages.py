@@ -133,7 +133,10 @@ def fit(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
 
 
 def identify(documents: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
-    """``documents`` with a struct column ``language`` (code, score), predicted from the text alone."""
+    """``documents`` with a struct column ``language`` (code, score), predicted from the text alone.
+
+    A column of that name is replaced.
+    """
     found = pa.struct([("code", pa.string()), ("score", pa.float64())])
     predict = per_value(lambda text: dict(zip(("code", "score"), model.predict(text))), found)
     return documents.withColumn("language", predict(text_column))

@@ -148,10 +148,12 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
 
 def without_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``documents`` with one row of each group of near duplicates, all columns kept."""
+    """The rows of ``documents`` with one row of each group of near duplicates, all columns kept.
+
+    Of rows with the same id and text any one stays, whatever their other columns hold.
+    """
     kept = (near_duplicates(documents, id_column, text_column, shingle_words, max_bits)
-            .filter("is_kept").select(F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash")).distinct())
-    hashed = documents.withColumn("_text_hash", F.xxhash64(text_column))
-    return (hashed.join(kept, F.col(id_column).eqNullSafe(F.col("_id")) & (hashed["_text_hash"] == kept["_text_hash"]),
-                        "left_semi")
-            .dropDuplicates([id_column, "_text_hash"]).drop("_text_hash"))
+            .filter("is_kept").select(F.col("id").alias("kept_id"), F.col("text_hash").alias("kept_hash")).distinct())
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_hash") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["id", "text_hash"]).select("row.*"))

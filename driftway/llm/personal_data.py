@@ -167,7 +167,10 @@ def redact(text: str | None, spans: list[dict] | None) -> str | None:
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:
-    """``documents`` with a column ``personal``: an array of (kind, start, end, plain); empty for null texts."""
+    """``documents`` with a column ``personal``: an array of (kind, start, end, plain); empty for null texts.
+
+    A column of that name is replaced.
+    """
     return documents.withColumn("personal", per_value(personal_spans, SPANS)(text_column))
 
 

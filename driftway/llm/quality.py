@@ -13,6 +13,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftway.llm.texts import beside
+
 #: Tab, line feed, vertical tab, form feed and carriage return separate words like spaces.
 WORD_GAPS = "\t\n\x0b\f\r"
 SYMBOLS = "[#*$%&|<>]"
@@ -104,20 +106,21 @@ def clean_lines(documents: DataFrame, text_column: str = "text", min_words: int
     passes the base rules and its failing lines hold at most the share ``max_lost`` of its word characters.
     Null and empty texts have no words and are not kept.
     """
-    text = F.col(text_column)
-    staged = documents.withColumn("_words", split_words(text)).withColumn("_lines", F.split(text, "\n"))
-    staged = staged.withColumn("clean_text", F.array_join(F.filter("_lines", lambda line: line_passes(line)), "\n"))
-    written = F.filter("_lines", lambda line: line.rlike(r"[^ \t-\r]"))
+    text = F.col("text")
+    staged = documents.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    staged = staged.withColumn("words", split_words(text)).withColumn("lines", F.split(text, "\n"))
+    staged = staged.withColumn("clean_text", F.array_join(F.filter("lines", lambda line: line_passes(line)), "\n"))
+    written = F.filter("lines", lambda line: line.rlike(r"[^ \t-\r]"))
     staged = staged.withColumn("quality", F.struct(
-        F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.size("words").cast("long").alias("n_words"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.coalesce(F.regexp_count(text, F.lit(SYMBOLS)), F.lit(0)).cast("long").alias("n_symbols"),
         F.coalesce(F.size(written) - F.size(F.array_distinct(written)), F.lit(0)).cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("_words")).cast("long").alias("n_repeat_words"),
+        repeated_window_words(F.col("words")).cast("long").alias("n_repeat_words"),
     ))
     quality = F.col("quality")
     failed = (quality["n_words"] < min_words) | (quality["n_repeat_words"] > max_repeated * quality["n_words"])
     left = F.char_length(F.array_join(split_words(F.col("clean_text")), ""))
     kept = ~failed & (left >= (1 - max_lost) * quality["word_chars"])
-    return (staged.withColumn("quality", quality.withField("base_failed", failed).withField("kept", kept))
-            .drop("_words", "_lines"))
+    judged = staged.withColumn("quality", quality.withField("base_failed", failed).withField("kept", kept))
+    return beside(judged, "row", "clean_text", "quality")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-
 #: Rows held as Python objects at once.
 ROWS = 128
 
@@ -29,3 +28,13 @@ def per_value(function: Callable, result: pa.DataType) -> Callable[..., Column]:
         return pa.concat_arrays(parts) if parts else pa.array([], type=result)
 
     return apply
+
+
+def beside(rows: DataFrame, packed: str, *results: str) -> DataFrame:
+    """The columns of the struct ``packed``, then the results; a column named like a result gives way to it.
+
+    Operators pack the rows they are given, so their own columns meet none of the caller's.
+    """
+    taken = {result.lower() for result in results}
+    kept = [name for name in rows.schema[packed].dataType.names if name.lower() not in taken]
+    return rows.select(*(F.col(packed)[name].alias(name) for name in kept), *results)

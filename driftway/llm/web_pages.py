@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftway.llm.texts import per_value
+from driftway.llm.texts import beside, per_value
 from driftway.llm.urls import host_of
 
 #: A comment, a declaration, or a tag with its attributes; "<" before anything else is text.
@@ -56,8 +56,6 @@ NOISE_WORDS = re.compile(
     r"(?=$|[\s_-]|\d)", re.IGNORECASE)
 
 MAIN = ("article", "main")
-#: Parts into which the pages of each host are dealt.
-HOST_PARTS = 256
 SUBTREES = pa.struct([("text", pa.int64()), ("hashes", pa.list_(pa.int64()))])
 
 
@@ -316,11 +314,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 10, min_share: float =
                  .groupBy("host", "subtree").agg(F.count("*").alias("n_found"))
                  .filter(F.col("n_found") >= min_pages).join(sizes, "host")
                  .filter(F.col("n_found") >= min_share * F.col("n_pages"))
-                 .groupBy("host").agg(F.collect_list("subtree").alias("_template")))
-    # A host's template goes to every part of its pages, so a large host is spread over tasks.
-    templates = templates.select(F.col("host").alias("_host"), "_template",
-                                 F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_part"))
-    parts = pages.withColumn("_host", host_of("url")).withColumn("_part", F.pmod(F.xxhash64("url", "html"), F.lit(HOST_PARTS)).cast("int"))
-    extract = per_value(main_text, pa.string())
-    return (parts.join(templates, ["_host", "_part"], "left")
-            .withColumn("main_text", extract("html", "_template")).drop("_host", "_part", "_template"))
+                 .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    # Small templates are broadcast; else adaptive execution spreads the pages of a large host over tasks.
+    rows = pages.select(F.struct("*").alias("row"), host_of("url").alias("host"), "html").join(templates, "host", "left")
+    return beside(rows.withColumn("main_text", per_value(main_text, pa.string())("html", "template")), "row", "main_text")

@@ -291,3 +291,20 @@ def test_completeness(spark, request, folder):
             want.append((a, e, day, len(mine), len(ok), total, listed, rep, status))
     cols = ["account", "entity", "day", "runs", "succeeded", "total_results", "listed", "repeated_ids", "status"]
     assert as_set(jobs.extraction_completeness(spark, d), cols) == sorted(want, key=repr)
+
+
+def reply(reply_id, body):
+    """A successful reply made up for these tests."""
+    at = dt.datetime(2024, 3, 1, 12, reply_id)
+    return reply_id, "acct", "invoice", f"https://example.org/{reply_id}", 1, 200, at, at, body
+
+
+REPLY = ("reply_id bigint, account string, entity string, url string, attempt int, status_code int, "
+         "requested_at timestamp_ntz, delivered_at timestamp_ntz, body string")
+
+
+def test_latest_version_skips_keys_equal_ignoring_case(spark):
+    rows = [reply(1, '{"id": "7", "lastModifiedDate": "2024-02-01T00:00:00Z"}'),
+            reply(2, '{"id": "7", "ID": "8", "lastModifiedDate": "2024-02-02T00:00:00Z"}')]
+    got = ops.entity_latest_version(spark.createDataFrame(rows, REPLY)).collect()
+    assert [(r.id, r.reply_id, r.versions, r.fetches) for r in got] == [("7", 1, 1, 1)]

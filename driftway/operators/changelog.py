@@ -169,7 +169,7 @@ def next_in_key(df: DataFrame, key: str, ts: str, bucket: Column) -> DataFrame:
               .withColumn("_next_bucket_min",
                           F.lead("_bucket_min").over(Window.partitionBy(key).orderBy("_bucket")))
               .select(key, "_bucket", "_next_bucket_min"))
-    return (in_bucket.join(bounds, [key, "_bucket"])
+    return (in_bucket.join(bounds.hint("merge"), [key, "_bucket"])
             .withColumn("next_ts", F.coalesce("next_ts", "_next_bucket_min"))
             .drop("_bucket", "_next_bucket_min"))
 

@@ -19,7 +19,8 @@ from driftway.functions.jsonconform import conform_frame
 from driftway.operators.changelog import next_in_key
 from driftway.operators.conform import conform_entity, latest_per_record, utc_time
 from driftway.operators.replies import distinct_replies, is_success
-from driftway.session import checkpoint_root
+from driftway.session import checkpoint_root, new_work_dir
+from driftway.sources.tables import store
 
 # JSON kinds in alphabetical order; kind number i is bit i of a field's kind mask.
 JSON_KINDS = ["array", "boolean", "number", "object", "string"]
@@ -80,7 +81,8 @@ def record_change_history(api_replies: DataFrame, schemas: dict[str, T.StructTyp
 
     A version is a distinct last-modified time, shown by its latest delivered reply (then the greatest reply
     id).  Each version meets the one before it by a join on record and time, so a record with very many
-    versions is spread over tasks.  Records without an id or a readable last-modified time are left out.
+    versions is spread over tasks.  The versions are stored below the checkpoint folder first, so every reply
+    is converted once.  Records without an id or a readable last-modified time are left out.
     """
     def for_entity(build) -> Column:
         return F.coalesce(*[F.when(F.col("entity") == e, build(e, schemas[e])) for e in sorted(schemas)])
@@ -94,11 +96,13 @@ def record_change_history(api_replies: DataFrame, schemas: dict[str, T.StructTyp
     versions = (good.filter(F.col("record.id").isNotNull() & F.col("modified_at").isNotNull())
                 .groupBy("record", "modified_at")
                 .agg(F.max(F.struct("delivered_at", "reply_id", "shown")).getField("shown").alias("shown")))
+    # Stored texts take far less room than in memory, so the joins are told not to send them whole.
+    versions = store(versions, new_work_dir(api_replies.sparkSession, "versions")).hint("merge")
     steps = (next_in_key(versions.select("record", "modified_at"), "record", "modified_at",
                          F.date_trunc("month", "modified_at"))
              .filter(F.col("next_ts").isNotNull())
              .select("record", F.col("modified_at").alias("previous_at"), F.col("next_ts").alias("modified_at")))
-    old = versions.select("record", F.col("modified_at").alias("previous_at"), F.col("shown").alias("old"))
+    old = versions.select("record", F.col("modified_at").alias("previous_at"), F.col("shown").alias("old")).hint("merge")
     names = F.coalesce(*[F.when(F.col("record.entity") == e, F.array(*[F.lit(n) for n in s.names]))
                          for e, s in sorted(schemas.items())])
     fields = (steps.join(old, ["record", "previous_at"]).join(versions, ["record", "modified_at"])

@@ -88,6 +88,13 @@ def test_number_written_as_text_is_no_change(spark):
         (3, "changed", "12.5", "13.0"), (4, "cleared", "13.0", None)]
 
 
+def test_versions_are_converted_once_and_meet_by_shuffle(spark, tmp_path):
+    schema = {"invoice": schema_from_columns([(1, "id", "string"), (2, "lastmodifieddate", "string"), (3, "total", "double")])}
+    replies(spark, [("invoice", {"id": "1", "lastModifiedDate": "2024-01-01T00:00:00Z", "total": 1})]).write.parquet(f"{tmp_path}/replies")
+    plan = ops.record_change_history(spark.read.parquet(f"{tmp_path}/replies"), schema)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan and "from_json" not in plan
+
+
 BILLING = {
     "invoice": [(1, "id", "string"), (2, "lastmodifieddate", "string"), (3, "total", "double"),
                 (4, "subsidiary", "struct<id:string>"), (5, "currency", "struct<id:string>")],

@@ -308,3 +308,9 @@ def test_latest_version_skips_keys_equal_ignoring_case(spark):
             reply(2, '{"id": "7", "ID": "8", "lastModifiedDate": "2024-02-02T00:00:00Z"}')]
     got = ops.entity_latest_version(spark.createDataFrame(rows, REPLY)).collect()
     assert [(r.id, r.reply_id, r.versions, r.fetches) for r in got] == [("7", 1, 1, 1)]
+
+
+def test_latest_version_skips_replies_without_a_record(spark):
+    rows = [reply(1, '{"id": "7", "lastModifiedDate": "2024-02-01T00:00:00Z"}'), reply(2, "[]"), reply(3, "{}"), reply(4, None)]
+    got = ops.entity_latest_version(spark.createDataFrame(rows, REPLY)).collect()
+    assert [(r.id, r.reply_id, r.fetches) for r in got] == [("7", 1, 1)]

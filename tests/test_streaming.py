@@ -5,6 +5,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from driftway.session import new_work_dir
 from driftway.streaming import counts, ingest
@@ -113,3 +114,22 @@ def test_retyped_column_lands_in_full(spark):
     ingest.stream_auto_ingest(spark, folder, f"{base}/T", f"{base}/_cp")
     rows = sorted((r.Op, r.qty) for r in ingest.LandingTable(spark, f"{base}/T").read().collect())
     assert rows == [("I", "5"), ("U", "6 units")]
+
+
+def many_files(spark, n):
+    folder = local(new_work_dir(spark, "many-files"))
+    for i in range(n):
+        write_file(folder, f"c{i:03d}.parquet", [{"Op": "U", "_commit_ts": ts(5), "stock_id": i % 7, "qty": i, "sku": "A"}],
+                   ["Op", "_commit_ts", "stock_id", "qty", "sku"], ts(5, 1))
+    return folder
+
+
+def batches(progress):
+    return [name for name in os.listdir(f"{local(progress)}/commits") if name.isdigit()]
+
+
+def test_many_small_files_land_in_one_batch(spark):
+    folder, base = many_files(spark, 70), local(new_work_dir(spark, "many-landing"))
+    run = ingest.stream_auto_ingest(spark, folder, f"{base}/T", f"{base}/_cp")
+    assert len(batches(run[0]["checkpoint"])) == 1
+    assert ingest.LandingTable(spark, f"{base}/T").read().count() == 70

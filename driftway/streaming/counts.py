@@ -9,19 +9,20 @@ restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftway.functions.text import op_label
 from driftway.operators.changelog import STATE_COLUMNS, version_rank
-from driftway.streaming.ingest import read_text, widest_schema, write_text
+from driftway.session import group_listed_paths
+from driftway.streaming.ingest import bound_batches, read_text, widest_schema, write_text
 
 
-def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 64) -> DataFrame:
+def change_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The folder's change rows as a stream, read with the union of the file schemas."""
-    return (spark.readStream.schema(widest_schema(spark, folder))
-            .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", "36500d")
-            .parquet(folder))
+    group_listed_paths(spark)
+    return (bound_batches(spark.readStream, max_files_per_trigger).schema(widest_schema(spark, folder))
+            .option("maxFileAge", "36500d").parquet(folder))
 
 
 def _run(query) -> None:
@@ -31,7 +32,7 @@ def _run(query) -> None:
 
 
 def running_change_counts(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                          max_files_per_trigger: int = 64) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Change rows and distinct keys per warehouse and operation, kept while files stream in.
 
     Each batch stores its partial counts per (warehouse, op, key); the result
@@ -58,7 +59,7 @@ FROM stock_changes GROUP BY ALL
 
 
 def hourly_change_counts(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 64) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Change rows per hour of commit time, late files included, window state in the checkpoint.
 
     No watermark is set, so a file arriving days late still updates its

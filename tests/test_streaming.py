@@ -133,3 +133,10 @@ def test_many_small_files_land_in_one_batch(spark):
     run = ingest.stream_auto_ingest(spark, folder, f"{base}/T", f"{base}/_cp")
     assert len(batches(run[0]["checkpoint"])) == 1
     assert ingest.LandingTable(spark, f"{base}/T").read().count() == 70
+
+
+@pytest.mark.parametrize("job", [counts.running_change_counts, counts.hourly_change_counts])
+def test_many_small_files_are_counted_in_one_batch(spark, job):
+    folder, base = many_files(spark, 70), local(new_work_dir(spark, "many-counts"))
+    assert [r.rows for r in job(spark, folder, f"{base}/out", f"{base}/_cp").collect()] == [70]
+    assert len(batches(f"{base}/_cp")) == 1

@@ -89,28 +89,29 @@ FROM stock_changes GROUP BY 1
 """
 
 
+STATE_SCHEMA = ("stock_id bigint, last struct<_commit_ts: timestamp_ntz, v: struct<deleted: boolean, Op: string, "
+                "sku: string, warehouse: string, qty_on_hand: bigint, qty_reserved: bigint, "
+                "unit_cost: double, lot_code: string, channel: string, updated_at: timestamp_ntz>>, "
+                "versions bigint")
+MERGED_SCHEMA = f"{STATE_SCHEMA}, file struct<batch: bigint, arrived: timestamp, path: string>"
+
+
 def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                         files_per_merge: int = 1) -> DataFrame:
+                         files_per_merge: int | None = None) -> DataFrame:
     """Keyed current state, merged file by file in arrival order.
 
-    ``files_per_merge`` files are merged per micro-batch (one by default);
-    since the merge keeps the greatest commit per key and counts distinct
-    commit times, merging several arrived files at once gives the same state
-    while paying the per-batch job overhead once.
-
     State per key: its latest row by commit time (deletes kept as
     tombstones, so an older change arriving later cannot revive the key)
     and the number of distinct commit times seen.  A file replayed, or
     repeated under another name, adds nothing: its (key, commit time) pairs
-    are already in the seen set.  The state after each file is written as a
-    new version; ``_state.json`` names the latest, so a restart resumes from
-    the last merged file.
-    """
-    state_schema = ("stock_id bigint, last struct<_commit_ts: timestamp_ntz, v: struct<deleted: boolean, Op: string, "
-                    "sku: string, warehouse: string, qty_on_hand: bigint, qty_reserved: bigint, "
-                    "unit_cost: double, lot_code: string, channel: string, updated_at: timestamp_ntz>>, "
-                    "versions bigint")
+    are already in the seen set.
 
+    A micro-batch takes many files and works out the merge of each: the keys
+    a file touched, as they stand after it, go to ``merged``, from which
+    ``table_after_file`` gives the whole table after any file.  The state
+    after the batch is a new version; ``_state.json`` names the latest, so a
+    restart resumes from the last merged file.
+    """
     def current_version() -> str | None:
         text = read_text(spark, f"{out}/_state.json")
         return text.strip() if text else None
@@ -118,44 +119,55 @@ def upsert_current_state(spark: SparkSession, folder: str, out: str, checkpoint:
     types = ["string", "string", "string", "bigint", "bigint", "double", "string", "string", "timestamp_ntz"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if current_version() == f"v{batch_id:09d}":
+        version, prev = f"v{batch_id:09d}", current_version()
+        if prev == version:
             return  # this batch was merged before a restart
         cols = {c.lower(): c for c in batch.columns}
         vals = [(F.col(cols[c.lower()]) if c.lower() in cols else F.lit(None)).cast(t)
                 for c, t in zip(["Op"] + STATE_COLUMNS, types)]
-        rows = (batch.select("stock_id", "_commit_ts", *[v.alias(n) for v, n in zip(vals, ["Op"] + STATE_COLUMNS)])
-                .select("stock_id", "_commit_ts", version_rank(STATE_COLUMNS).alias("v")))
-        pairs = rows.select("stock_id", "_commit_ts").distinct()
-        seen_path = f"{out}/seen"
-        prev = current_version()
+        file = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), F.col("_arrived").alias("arrived"), F.col("_path").alias("path"))
+        rows = (batch.select("stock_id", "_commit_ts", file.alias("file"), *[v.alias(n) for v, n in zip(vals, ["Op"] + STATE_COLUMNS)])
+                .select("stock_id", "_commit_ts", "file", version_rank(STATE_COLUMNS).alias("v")))
+        # Each commit time counts for the first file that brings it.
+        fresh = rows.groupBy("stock_id", "_commit_ts").agg(F.min("file").alias("file"))
+        seen = spark.read.schema("stock_id bigint, _commit_ts timestamp_ntz, file struct<batch: bigint, arrived: timestamp, path: string>")
         if prev is not None:
-            seen = (spark.read.schema("stock_id bigint, _commit_ts timestamp_ntz")
-                    .option("recursiveFileLookup", "true").parquet(seen_path)
-                    .filter(~F.col("_metadata.file_path").contains(f"/b{batch_id:09d}/")))
-            fresh = pairs.join(seen, ["stock_id", "_commit_ts"], "left_anti")
-        else:
-            fresh = pairs
-        fresh = fresh.persist()
-        fresh.write.mode("overwrite").parquet(f"{seen_path}/b{batch_id:09d}")
-        update = (rows.groupBy("stock_id").agg(F.max(F.struct("_commit_ts", "v")).alias("last"))
-                  .join(fresh.groupBy("stock_id").agg(F.count(F.lit(1)).alias("versions")), "stock_id", "left")
-                  .select("stock_id", "last", F.coalesce("versions", F.lit(0)).alias("versions")))
-        if prev is not None:
-            old = spark.read.schema(state_schema).parquet(f"{out}/state/{prev}")
-            merged = (old.unionByName(update).groupBy("stock_id")
-                      .agg(F.max("last").alias("last"), F.sum("versions").alias("versions")))
-        else:
-            merged = update
-        version = f"v{batch_id:09d}"
-        merged.write.mode("overwrite").parquet(f"{out}/state/{version}")
+            before = (seen.option("recursiveFileLookup", "true").parquet(f"{out}/seen")
+                      .filter(~F.col("_metadata.file_path").contains(f"/b{batch_id:09d}/")))
+            fresh = fresh.join(before, ["stock_id", "_commit_ts"], "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{out}/seen/b{batch_id:09d}")
+        counted = (spark.read.schema(fresh.schema).parquet(f"{out}/seen/b{batch_id:09d}")
+                   .groupBy("stock_id", "file").agg(F.count(F.lit(1)).alias("versions")))
+        steps = (rows.groupBy("stock_id", "file").agg(F.max(F.struct("_commit_ts", "v")).alias("last"))
+                 .join(counted, ["stock_id", "file"], "left")
+                 .select("stock_id", "last", F.coalesce("versions", F.lit(0)).alias("versions"), "file"))
+        old = spark.read.schema(STATE_SCHEMA).parquet(f"{out}/state/{prev}") if prev else spark.createDataFrame([], STATE_SCHEMA)
+        # The state before the batch has no file and comes first.  A key has one row per file, however often it changed.
+        so_far = Window.partitionBy("stock_id").orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        (steps.unionByName(old, allowMissingColumns=True)
+         .select("stock_id", F.max("last").over(so_far).alias("last"), F.sum("versions").over(so_far).alias("versions"), "file")
+         .filter("file IS NOT NULL").write.mode("overwrite").parquet(f"{out}/merged/b{batch_id:09d}"))
+        merged = spark.read.schema(MERGED_SCHEMA).parquet(f"{out}/merged/b{batch_id:09d}").drop("file")
+        (old.unionByName(merged).groupBy("stock_id").agg(F.max("last").alias("last"), F.max("versions").alias("versions"))
+         .write.mode("overwrite").parquet(f"{out}/state/{version}"))
         write_text(spark, f"{out}/_state.json", version)
-        fresh.unpersist()
 
-    stream = (spark.readStream.schema(widest_schema(spark, folder)).option("maxFilesPerTrigger", files_per_merge)
-              .option("maxFileAge", "36500d").parquet(folder))
+    stream = change_stream(spark, folder, files_per_merge).select(
+        "*", F.col("_metadata.file_modification_time").alias("_arrived"), F.col("_metadata.file_path").alias("_path"))
     _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
-    final = spark.read.schema(state_schema).parquet(f"{out}/state/{current_version()}")
-    return (final.filter(~F.col("last.v.deleted"))
+    return _living(spark.read.schema(STATE_SCHEMA).parquet(f"{out}/state/{current_version()}"))
+
+
+def _living(state: DataFrame) -> DataFrame:
+    return (state.filter(~F.col("last.v.deleted"))
             .select("stock_id", *[F.col(f"last.v.{c}").alias(c) for c in STATE_COLUMNS],
                     F.col("last._commit_ts").alias("last_commit_ts"), "versions"))
+
+
+def table_after_file(spark: SparkSession, out: str, file_name: str) -> DataFrame:
+    """The keyed table of ``upsert_current_state`` as it stood once the file of this name was merged."""
+    merged = spark.read.schema(MERGED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out}/merged")
+    until = merged.filter(F.col("file.path").endswith(f"/{file_name}")).agg(F.max("file").alias("until"))
+    return _living(merged.crossJoin(until).filter("file <= until").groupBy("stock_id")
+                   .agg(F.max("last").alias("last"), F.max("versions").alias("versions")))

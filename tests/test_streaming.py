@@ -140,3 +140,19 @@ def test_many_small_files_are_counted_in_one_batch(spark, job):
     folder, base = many_files(spark, 70), local(new_work_dir(spark, "many-counts"))
     assert [r.rows for r in job(spark, folder, f"{base}/out", f"{base}/_cp").collect()] == [70]
     assert len(batches(f"{base}/_cp")) == 1
+
+
+def test_upsert_keeps_the_table_after_each_file(spark):
+    folder = base_lake(spark)
+    write_file(folder, "20240304-late.parquet",
+               [{"Op": "U", "_commit_ts": ts(4), "stock_id": 1, "qty": 99, "sku": "late"},
+                {"Op": "I", "_commit_ts": ts(8), "stock_id": 2, "sku": "back"}],
+               ["Op", "_commit_ts", "stock_id", "qty", "sku"], ts(9))
+    base = local(new_work_dir(spark, "steps"))
+    counts.upsert_current_state(spark, folder, f"{base}/out", f"{base}/_cp")
+    found = {name: sorted((r.stock_id, r.sku, r.last_commit_ts, r.versions) for r in
+                          counts.table_after_file(spark, f"{base}/out", f"{name}.parquet").collect())
+             for name in ("LOAD00000001", "20240305-1", "20240304-late")}
+    assert found == {"LOAD00000001": [(1, "A", ts(1), 1), (2, "B", ts(1), 1)], "20240305-1": [(1, "A", ts(5), 2)],
+                     "20240304-late": [(1, "A", ts(5), 3), (2, "back", ts(8), 3)]}
+    assert len(batches(f"{base}/_cp")) == 1

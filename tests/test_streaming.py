@@ -18,7 +18,7 @@ def local(path):
 def write_file(folder, name, rows, columns, mtime):
     os.makedirs(folder, exist_ok=True)
     types = {"Op": pa.string(), "_commit_ts": pa.timestamp("us"), "stock_id": pa.int64(), "qty": pa.int64(),
-             "channel": pa.string(), "sku": pa.string()}
+             "channel": pa.string(), "sku": pa.string(), "warehouse": pa.string()}
     table = pa.table({c: pa.array([r.get(c) for r in rows], types[c]) for c in columns})
     path = os.path.join(folder, name)
     pq.write_table(table, path)
@@ -119,8 +119,8 @@ def test_retyped_column_lands_in_full(spark):
 def many_files(spark, n):
     folder = local(new_work_dir(spark, "many-files"))
     for i in range(n):
-        write_file(folder, f"c{i:03d}.parquet", [{"Op": "U", "_commit_ts": ts(5), "stock_id": i % 7, "qty": i, "sku": "A"}],
-                   ["Op", "_commit_ts", "stock_id", "qty", "sku"], ts(5, 1))
+        write_file(folder, f"c{i:03d}.parquet", [{"Op": "U", "_commit_ts": ts(5), "stock_id": i % 7, "warehouse": "W1"}],
+                   ["Op", "_commit_ts", "stock_id", "warehouse"], ts(5, 1))
     return folder
 
 

@@ -45,3 +45,22 @@ def test_file_listing_never_reads_contents(spark):
     for df in (_listing(spark, f"{local}/t"), list_lake(spark, local)):
         schema = plan_of(df).split("ReadSchema:")[1].split("\n")[0]
         assert "content" not in schema
+
+
+def test_file_names_are_cut_without_patterns(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from driftway.sources.lake import list_lake
+    (tmp_path / "t").mkdir()
+    pq.write_table(pa.table({"a": [1]}), tmp_path / "t" / "x.parquet")
+    names = list_lake(spark, str(tmp_path)).select("file_name")
+    assert "regexp_extract" not in plan_of(names)
+    assert [r.file_name for r in names.collect()] == ["x.parquet"]
+
+
+def test_times_become_text_in_one_step(spark):
+    from driftway.operators.landing import stringify_projection
+    rows = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-01 00:00:00.120' AS a, TIMESTAMP_NTZ'0099-01-02 03:04:05' AS b")
+    text = stringify_projection(rows, ["a", "b"])
+    assert "date_format" not in text._jdf.queryExecution().analyzed().toString()
+    assert text.first() == ("2024-03-01 00:00:00.12", "0099-01-02 03:04:05")

@@ -69,3 +69,21 @@ def test_retyped_columns_survive_scan_compaction_and_reload(spark):
     assert rows(spark.read.parquet(target)) == want
     assert landing.compact_table(spark, lake, new_work_dir(spark, "staging"), 1)["files_after"] == 1
     assert rows(spark.read.parquet(lake)) == want
+
+
+def test_every_footer_is_read_once(spark, tmp_path, monkeypatch):
+    from driftway.sources import lake
+    pq.write_table(pa.table({"a": [1]}), tmp_path / "number.parquet")
+    pq.write_table(pa.table({"a": ["x"]}), tmp_path / "text.parquet")
+    seen, read = spark.sparkContext.accumulator(0), lake.read_footers
+
+    def counted(listing):
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+        return read(listing).mapInPandas(count, lake.FOOTER_SCHEMA)
+
+    monkeypatch.setattr(lake, "read_footers", counted)
+    assert sorted(r.a for r in lake.read_lake_table(spark, str(tmp_path)).collect()) == ["1", "x"]
+    assert seen.value == 2

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ def py_prefix(s, cap):
     return b[:cap].decode("utf-8", errors="ignore")
 
 
+def test_number_text_is_compiled(spark):
+    """Java never compiles methods over 8,000 bytes, so every row would be interpreted."""
+    text = spark.range(1).select(landing_text(F.col("id").cast("double"), T.DoubleType()))
+    codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    plan = text._jdf.queryExecution().explainString(codegen)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
+
+
 @pytest.mark.parametrize("cap", [1, 2, 3, 4, 5, 7, 10])
 def test_utf8_prefix_whole_characters(spark, cap):
     texts = ["abc", "é", "倉庫A-12", "ÉTAGÈRE 4", "a😀b😀c", "😀😀", "", "xyzxyzxyzxyz"]
